@@ -135,3 +135,24 @@ def eval_set_consistency_check(orders: DataFrame, prior: DataFrame, train: DataF
         F.array(*[F.when(cond, F.lit(name)) for name, cond in checks]), lambda p: p.isNotNull()
     )
     return flagged.select("order_id", "user_id", "eval_set", F.explode(problems).alias("problem"))
+
+
+def request_sessions(requests: DataFrame, gap_seconds: float = 1800.0) -> DataFrame:
+    """Per-user sessions of request time: a gap of more than ``gap_seconds`` starts a new one.
+
+    Rows are (user_id, request_id, requested_at), one per distinct request. The
+    window is partitioned by user and streams through the sorted rows, so a
+    very active user is sorted and spilled, never held whole.
+    """
+    w = Window.partitionBy("user_id").orderBy("requested_at", "request_id")
+    gap_us = int(round(gap_seconds * 1_000_000))
+    prev = F.lag("requested_at").over(w)
+    starts = F.when(prev.isNull() | ((F.unix_micros("requested_at") - F.unix_micros(prev)) > gap_us), 1).otherwise(0)
+    numbered = requests.withColumn("_new", starts).withColumn(
+        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    return numbered.groupBy("user_id", "_session").agg(
+        F.min("requested_at").alias("session_start"),
+        F.max("requested_at").alias("session_end"),
+        F.count(F.lit(1)).alias("n_requests"),
+    ).drop("_session")

@@ -88,9 +88,10 @@ def _guard(n_baskets: int, largest: int, min_support: float, max_itemsets: int |
 
 
 def _fit_itemsets(baskets: DataFrame, min_support: float, num_partitions: int | None) -> DataFrame:
-    fp = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=0.0)
-    if num_partitions:
-        fp = fp.setNumPartitions(int(num_partitions))
+    # Conditional FP-trees are spread over this many tasks; the basket input may
+    # have been coalesced by adaptive execution, so use the cluster's parallelism.
+    parts = num_partitions or baskets.sparkSession.sparkContext.defaultParallelism
+    fp = FPGrowth(itemsCol="items", minSupport=float(min_support), minConfidence=0.0, numPartitions=int(parts))
     model = fp.fit(baskets.select("items"))
     return model.freqItemsets.select(F.array_sort("items").alias("items"), F.col("freq").cast("long").alias("freq"))
 
