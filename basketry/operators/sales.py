@@ -348,3 +348,15 @@ def unsold_products(products: DataFrame, lines: DataFrame) -> DataFrame:
     return products.join(sold, "product_id", "left_anti").select(
         "product_id", "product_name", "aisle_id", "department_id"
     )
+
+
+def merge_sales(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Add a batch's per-name sales to stored per-name sales (the null name is a key too)."""
+    if current is None:
+        return batch.select("product_name", "sales")
+    a = current.select(F.col("product_name").alias("_a"), F.col("sales").alias("_sa"))
+    b = batch.select(F.col("product_name").alias("_b"), F.col("sales").alias("_sb"))
+    return a.join(b, a["_a"].eqNullSafe(b["_b"]), "full").select(
+        F.when(F.col("_sa").isNotNull(), F.col("_a")).otherwise(F.col("_b")).alias("product_name"),
+        (F.coalesce("_sa", F.lit(0)) + F.coalesce("_sb", F.lit(0))).cast("long").alias("sales"),
+    )

@@ -221,3 +221,27 @@ FROM grocery_orders o
 JOIN (SELECT order_id, product_id FROM order_products_prior UNION ALL SELECT order_id, product_id FROM order_products_train) l USING (order_id)
 JOIN products p USING (product_id) GROUP BY 1, 2
 """
+
+
+def merge_sales_batch(spark: SparkSession, table_dir: str, batch_lines: DataFrame, products: DataFrame, batch_name: str) -> DataFrame:
+    """Upsert one batch of order lines into the stored per-name sales table at ``table_dir``.
+
+    Every merged batch is recorded in the table's log under ``batch_name``; a
+    batch already recorded is not merged again, so a repeated merge changes
+    nothing.
+    """
+    table = VersionedTable(spark, table_dir)
+    log = table.notes()
+    if log is not None and log.where(F.col("note") == batch_name).limit(1).count() > 0:
+        return table.read()
+    merged = sales.merge_sales(table.read(), sales.product_sales(batch_lines, products))
+    table.write(merged, note=batch_name)
+    return table.read()
+
+
+def reorder_prediction(spark: SparkSession, tables_dir: str, threshold: float = 0.2) -> DataFrame:
+    """Reorder probabilities for the test customers' previously bought products."""
+    from basketry.operators.prediction import reorder_prediction as predict
+
+    t = ShopTables(spark, tables_dir)
+    return predict(t.orders, t.prior, t.train, t.products, threshold)
