@@ -5,6 +5,10 @@ doubled, so ``"Pie 9"", deep, frozen"`` is one field. Spark's default escape
 character is a backslash, which would split such a name into the next column,
 so the escape is set to the quote character. Leading and trailing spaces are
 data and are kept in both directions.
+
+A null is an empty unquoted field and an empty string is ``""``. Spark's
+reader maps both to its null marker unless the marker differs from the empty
+string, so reads use a marker that no field can plausibly hold.
 """
 
 from __future__ import annotations
@@ -21,6 +25,9 @@ CSV_OPTIONS = {
     "encoding": "UTF-8",
 }
 
+# Null marker on read: an unquoted empty field is returned as this and then as null.
+READ_NULL_MARKER = "\u0000\u0000null\u0000\u0000"
+
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed CSV export.
@@ -30,7 +37,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     not parse as its declared type fails the read. Without it, types are
     inferred from the data.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS).option("nullValue", READ_NULL_MARKER)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false").option("mode", "FAILFAST")
     else:

@@ -44,8 +44,17 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def dataset(request):
+    from conftest import data_root, duck_for
+
+    folder = f"{data_root()}/{request.param}"
+    return folder, duck_for(folder)
+
+
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
-def test_report_matches_reference_sql(spark, sf001, duck001, job, sql, ordered):
-    actual = job(spark, sf001).collect()
-    expected = duck001.execute(sql).fetchall()
+def test_report_matches_reference_sql(spark, dataset, job, sql, ordered):
+    folder, duck = dataset
+    actual = job(spark, folder).collect()
+    expected = duck.execute(sql).fetchall()
     assert_same_rows(actual, expected, ordered=ordered)
