@@ -49,9 +49,14 @@ class ShopTables:
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
+        self._loaded: dict[str, DataFrame] = {}
 
     def _read(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.tables_dir, name)
+        # One DataFrame per table: the schema check runs once, and every use of
+        # the table in a job is the same relation, so Spark can reuse its scans.
+        if name not in self._loaded:
+            self._loaded[name] = read_table(self.spark, self.tables_dir, name)
+        return self._loaded[name]
 
     @property
     def aisles(self) -> DataFrame:
