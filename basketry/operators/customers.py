@@ -137,19 +137,41 @@ def eval_set_consistency_check(orders: DataFrame, prior: DataFrame, train: DataF
     return flagged.select("order_id", "user_id", "eval_set", F.explode(problems).alias("problem"))
 
 
-def request_sessions(requests: DataFrame, gap_seconds: float = 1800.0) -> DataFrame:
+def request_sessions(requests: DataFrame, gap_seconds: float = 1800.0, bucket_seconds: int = 3600) -> DataFrame:
     """Per-user sessions of request time: a gap of more than ``gap_seconds`` starts a new one.
 
-    Rows are (user_id, request_id, requested_at), one per distinct request. The
-    window is partitioned by user and streams through the sorted rows, so a
-    very active user is sorted and spilled, never held whole.
+    Rows are (user_id, request_id, requested_at), one per distinct request.
+    A very active user must not land in one task, so the window runs per
+    (user, time bucket): within a bucket each request is compared with the one
+    before it, and a bucket's first request with the latest request of the
+    user's previous non-empty bucket. Session numbers are offset by a running
+    count over the user's buckets, whose number is bounded by the time span,
+    not by the number of requests.
     """
-    w = Window.partitionBy("user_id").orderBy("requested_at", "request_id")
     gap_us = int(round(gap_seconds * 1_000_000))
-    prev = F.lag("requested_at").over(w)
-    starts = F.when(prev.isNull() | ((F.unix_micros("requested_at") - F.unix_micros(prev)) > gap_us), 1).otherwise(0)
-    numbered = requests.withColumn("_new", starts).withColumn(
-        "_session", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    bucket_us = int(bucket_seconds) * 1_000_000
+    t = F.unix_micros("requested_at")
+    rows = requests.select("user_id", "request_id", "requested_at", t.alias("_t"), F.floor(t / bucket_us).alias("_b"))
+    in_bucket = Window.partitionBy("user_id", "_b").orderBy("_t", "request_id")
+    over_buckets = Window.partitionBy("user_id").orderBy("_b")
+    buckets = (
+        rows.groupBy("user_id", "_b")
+        .agg(F.max("_t").alias("_last"))
+        .withColumn("_before", F.lag("_last").over(over_buckets))
+        .drop("_last")
+    )
+    prev = F.coalesce(F.lag("_t").over(in_bucket), F.col("_before"))
+    flagged = rows.join(buckets, ["user_id", "_b"]).withColumn(
+        "_new", F.when(prev.isNull() | ((F.col("_t") - prev) > gap_us), 1).otherwise(0)
+    )
+    offsets = (
+        flagged.groupBy("user_id", "_b")
+        .agg(F.sum("_new").alias("_k"))
+        .withColumn("_off", F.coalesce(F.sum("_k").over(over_buckets.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+        .drop("_k")
+    )
+    numbered = flagged.join(offsets, ["user_id", "_b"]).withColumn(
+        "_session", F.col("_off") + F.sum("_new").over(in_bucket.rowsBetween(Window.unboundedPreceding, 0))
     )
     return numbered.groupBy("user_id", "_session").agg(
         F.min("requested_at").alias("session_start"),

@@ -293,37 +293,32 @@ def support_threshold_search(
 ) -> DataFrame:
     """The largest itemset count ``c >= 2`` that still yields ``target_rules`` rules.
 
-    All rules with an itemset count of at least 2 are mined once; R(c) is then
-    a cumulative count over the distinct itemset counts, so one mining pass
-    answers every threshold.
+    All rules with an itemset count of at least 2 are mined once. R(c), the
+    number of rules whose itemset count is at least c, reaches ``target_rules``
+    exactly while c is at most the ``target_rules``-th largest itemset count, so
+    the answer is that count: a top-k of ``target_rules`` values, not a sort of
+    all rules.
     """
+    if target_rules is None or int(target_rules) < 1:
+        raise ValueError(f"target_rules must be >= 1, got {target_rules!r}")
+    target = int(target_rules)
     n = _basket_stats(baskets)[0]
     spark = baskets.sparkSession
     if n == 0:
         return spark.createDataFrame([(None, None, 0)], "min_count long, min_support double, n_rules long")
     # 1.5 / N makes ceil(min_support * N) == 2 without rounding doubt.
     itemsets, _ = frequent_itemsets_with_n(baskets, min(1.0, 1.5 / n), **kw)
-    rules = rules_from_itemsets(itemsets, F.lit(n).cast("long"), min_confidence, with_freq=True)
-    counted = (
-        rules.select(F.col("freq_union").alias("c"))
-        .groupBy("c")
-        .agg(F.count(F.lit(1)).alias("k"))
+    counts = rules_from_itemsets(itemsets, F.lit(n).cast("long"), min_confidence, with_freq=True).select(
+        F.col("freq_union").alias("c")
     )
-    # One row per distinct itemset count: a small table, so a single window partition is fine.
-    cumulative = counted.withColumn(
-        "r", F.sum("k").over(Window.orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0))
-    )
-    best = cumulative.where(F.col("r") >= F.lit(int(target_rules))).agg(F.max("c").alias("min_count"))
-    total = counted.agg(F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("_total"))
-    hit = cumulative.select(F.col("c").alias("min_count"), F.col("r").cast("long").alias("_r"))
-    return (
-        best.join(total, how="left")
-        .join(hit, "min_count", "left")
-        .select(
-            F.col("min_count").cast("long").alias("min_count"),
-            (F.col("min_count") / F.lit(n)).alias("min_support"),
-            F.coalesce("_r", "_total").cast("long").alias("n_rules"),
-        )
+    top = counts.orderBy(F.desc("c")).limit(target).agg(F.count(F.lit(1)).alias("k"), F.min("c").alias("kth"))
+    kth = top.select(F.when(F.col("k") >= target, F.col("kth"))).scalar()
+    total = counts.agg(F.count(F.lit(1))).scalar()
+    reached = counts.where(F.col("c") >= kth).agg(F.count(F.lit(1))).scalar()
+    return spark.range(1).select(
+        kth.cast("long").alias("min_count"),
+        (kth / F.lit(n)).alias("min_support"),
+        F.when(kth.isNull(), total).otherwise(reached).cast("long").alias("n_rules"),
     )
 
 

@@ -7,27 +7,18 @@ so runs over different inputs never reuse each other's results.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import approx, quality, recommend, sales
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
-from basketry.operators.rule_store import fit_or_load_rules as _fit_or_load
-from basketry.plans.mining import train_baskets
+from basketry.plans.mining import stored_train_rules
 from basketry.schemas import ORDER_LINES
-from basketry.session import store_root
+from basketry.session import job_dir
 from basketry.sources.snapshots import VersionedTable, result_snapshot as _snapshot, to_json_records as _to_json
 from basketry.sources.tables import ShopTables, read_table
 
 
-def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Store folder of one job over one input folder."""
-    slug = re.sub(r"[^A-Za-z0-9._-]+", "_", tables_dir.strip("/")) or "root"
-    return f"{store_root(spark)}/{job}/{slug}"
-
-
 def ingest_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Both line tables, schema-checked, tagged with their source, stored as one curated table."""
     prior = read_table(spark, tables_dir, "order_products_prior")
@@ -110,8 +101,7 @@ def fit_or_load_rules(
     store_dir: str | None = None,
 ) -> DataFrame:
     """Train rules from the stored model when current, else fitted and stored."""
-    path = store_dir or job_dir(spark, "rule_model", tables_dir)
-    return _fit_or_load(train_baskets(spark, tables_dir), path, min_support, min_confidence, refresh, source=tables_dir)
+    return stored_train_rules(spark, tables_dir, min_support, min_confidence, refresh, store_dir)
 
 
 def rule_training_job(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:

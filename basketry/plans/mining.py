@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from basketry.operators import mining
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
-from basketry.sources.tables import ShopTables
+from basketry.operators.rule_store import fit_or_load_rules
+from basketry.session import job_dir
+from basketry.sources.tables import ShopTables, table_path
 
 
 def train_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,14 +30,38 @@ def prior_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.build_baskets(t.prior, t.products)
 
 
+def input_fingerprint(spark: SparkSession, tables_dir: str, names=("order_products_train", "products")) -> str:
+    """Names the input of a stored model: the folder, and each table's files and row count."""
+    parts = [tables_dir]
+    for name in names:
+        df = spark.read.parquet(table_path(tables_dir, name))
+        files = ",".join(sorted(f.rsplit("/", 1)[-1] for f in df.inputFiles()))
+        parts.append(f"{name}:{df.count()}:{files}")
+    return "|".join(parts)
+
+
+def stored_train_rules(
+    spark: SparkSession,
+    tables_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+    refresh: bool = False,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """Train rules from the shared rule model, fitted and stored only when absent or stale."""
+    path = store_dir or job_dir(spark, "rule_model", tables_dir)
+    source = input_fingerprint(spark, tables_dir)
+    return fit_or_load_rules(train_baskets(spark, tables_dir), path, min_support, min_confidence, refresh, source=source)
+
+
 def train_rules(
     spark: SparkSession,
     tables_dir: str,
     min_support: float = DEFAULT_MIN_SUPPORT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Association rules mined from the train baskets."""
-    return mining.association_rules(train_baskets(spark, tables_dir), min_support, min_confidence)
+    """Association rules of the train baskets, as later jobs use them: from the shared rule model."""
+    return stored_train_rules(spark, tables_dir, min_support, min_confidence)
 
 
 def build_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,8 +80,8 @@ def association_rules(
     min_support: float = DEFAULT_MIN_SUPPORT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
 ) -> DataFrame:
-    """Single-consequent rules from the train baskets."""
-    return train_rules(spark, tables_dir, min_support, min_confidence)
+    """Single-consequent rules mined afresh from the train baskets."""
+    return mining.association_rules(train_baskets(spark, tables_dir), min_support, min_confidence)
 
 
 def association_rules_all_orders(

@@ -154,3 +154,39 @@ def test_rules_refresh_stream_matches_batch_rules(spark, scratch_dir):
     run().awaitTermination()
     want = mining.association_rules(mining.build_baskets(train, products), 0.5, 0.4)
     assert_same_rows(line_jobs.read_rules(spark, out).collect(), want.collect())
+
+
+def test_sessions_split_by_bucket_match_a_plain_scan(spark):
+    import random
+
+    rng = random.Random(7)
+    rows, rid = [], 0
+    # Made-up request times: one very active user and a few quiet ones, gaps around the 30-minute edge.
+    for user, n in ((1, 3000), (2, 40), (3, 5)):
+        t = 1_772_409_600_000_000
+        for _ in range(n):
+            t += rng.choice([1_000_000, 1_799_999_999, 1_800_000_000, 1_800_000_001, 7_200_000_000, 60_000_000])
+            rid += 1
+            rows.append((rid, user, t))
+    df = spark.createDataFrame(rows, "request_id long, user_id long, t long").select(
+        "request_id", "user_id", F.timestamp_micros("t").alias("requested_at")
+    )
+    want = []
+    for user in (1, 2, 3):
+        times = sorted(t for _, u, t in rows if u == user)
+        start = prev = times[0]
+        count = 1
+        for t in times[1:]:
+            if t - prev > 1_800_000_000:
+                want.append((user, start, prev, count))
+                start, count = t, 0
+            count += 1
+            prev = t
+        want.append((user, start, prev, count))
+    got = [
+        (r.user_id, r.s, r.e, r.n_requests)
+        for r in customers.request_sessions(df)
+        .select("user_id", F.unix_micros("session_start").alias("s"), F.unix_micros("session_end").alias("e"), "n_requests")
+        .collect()
+    ]
+    assert sorted(got) == sorted(want)
