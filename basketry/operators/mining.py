@@ -368,3 +368,116 @@ def rules_with_aisles(rules: DataFrame, products: DataFrame, aisles: DataFrame)
 def rule_order_key() -> list[Column]:
     """Ranking of rules for a cart: confidence, then antecedent text, then consequent."""
     return [F.desc("confidence"), F.asc(items_key(F.col("antecedent"))), F.asc(F.col("consequent")[0])]
+
+
+def rules_by_lift(rules: DataFrame, k: int = 10) -> DataFrame:
+    """For each consequent, its ``k`` rules with the highest lift.
+
+    Confidence favours consequents that sell everywhere; lift divides that
+    popularity out, so the top rules per consequent are its niche pairings.
+    Ties are broken by confidence, then antecedent text. The ranking window is
+    planned with a group limit, so a consequent shared by most rules keeps only
+    ``k`` rows per partition before its shuffle.
+    """
+    if k is None or int(k) < 0:
+        raise ValueError(f"k must be >= 0, got {k!r}")
+    w = Window.partitionBy(F.col("consequent")[0]).orderBy(
+        F.desc("lift"), F.desc("confidence"), F.asc(items_key(F.col("antecedent")))
+    )
+    return (
+        rules.withColumn("rank", F.row_number().over(w))
+        .where(F.col("rank") <= int(k))
+        .select("consequent", "rank", "antecedent", "confidence", "lift", "support")
+    )
+
+
+def order_departments(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """One row per order with a joined line: the sorted distinct department ids it touches.
+
+    A set holds at most one entry per department, so its size is bounded by the
+    department dimension however many lines an order has; ``collect_set`` is
+    combined map-side.
+    """
+    joined = (
+        lines.where(F.col("product_id").isNotNull())
+        .select("order_id", "product_id")
+        .join(products.select("product_id", "department_id"), "product_id")
+    )
+    return joined.groupBy("order_id").agg(F.array_sort(F.collect_set("department_id")).alias("departments"))
+
+
+def department_cooccurrence(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Basket counts in one aggregation: ``(dept_a, dept_b, n_baskets)``.
+
+    Both ids null is the number of baskets, ``dept_b`` null the baskets holding
+    ``dept_a``, both set (``dept_a < dept_b``) the baskets holding the pair.
+    Pairs are of departments, not products, so one basket yields at most
+    ``d * (d - 1) / 2`` of them for ``d`` departments.
+    """
+    per_order = order_departments(lines, products)
+    d = F.col("departments")
+    null_id = F.lit(None).cast(per_order.schema["departments"].dataType.elementType)
+    keys = F.concat(
+        F.array(F.struct(null_id.alias("a"), null_id.alias("b"))),
+        F.transform(d, lambda x: F.struct(x.alias("a"), null_id.alias("b"))),
+        _pairs(d),
+    )
+    return (
+        per_order.select(F.explode(keys).alias("k"))
+        .groupBy(F.col("k.a").alias("dept_a"), F.col("k.b").alias("dept_b"))
+        .agg(F.count(F.lit(1)).alias("n_baskets"))
+    )
+
+
+def _total_baskets() -> Column:
+    # The counts table has one row per department and pair of departments, so a
+    # window over all of it is a small single-partition step.
+    total = F.when(F.col("dept_a").isNull(), F.col("n_baskets"))
+    return F.max(total).over(Window.partitionBy())
+
+
+def department_basket_share(lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    """Share of baskets holding at least one product of each department."""
+    counts = department_cooccurrence(lines, products).withColumn("_n", _total_baskets())
+    return (
+        counts.where(F.col("dept_a").isNotNull() & F.col("dept_b").isNull())
+        .select(
+            F.col("dept_a").alias("department_id"),
+            F.col("n_baskets").cast("long").alias("n_baskets"),
+            (F.col("n_baskets") / F.col("_n")).alias("basket_share"),
+        )
+        .join(departments, "department_id", "left")
+        .select("department_id", "department", "n_baskets", "basket_share")
+    )
+
+
+def department_pairs(lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
+    """Pairs of departments bought in the same basket, with their share and lift.
+
+    ``lift = n(a, b) * N / (n(a) * n(b))``: above 1 the two departments meet in
+    a basket more often than their separate shares would predict.
+    """
+    counts = department_cooccurrence(lines, products).withColumn("_n", _total_baskets())
+    singles = counts.where(F.col("dept_a").isNotNull() & F.col("dept_b").isNull()).select(
+        F.col("dept_a").alias("_d"), F.col("n_baskets").alias("_nd")
+    )
+    names = departments.select(F.col("department_id").alias("_d"), F.col("department").alias("_name"))
+    pairs = counts.where(F.col("dept_b").isNotNull())
+    return (
+        pairs.join(singles.withColumnRenamed("_d", "dept_a").withColumnRenamed("_nd", "_na"), "dept_a")
+        .join(singles.withColumnRenamed("_d", "dept_b").withColumnRenamed("_nd", "_nb"), "dept_b")
+        .join(names.withColumnRenamed("_d", "dept_a").withColumnRenamed("_name", "department_a"), "dept_a", "left")
+        .join(names.withColumnRenamed("_d", "dept_b").withColumnRenamed("_name", "department_b"), "dept_b", "left")
+        .select(
+            F.col("dept_a").alias("department_id_a"),
+            "department_a",
+            F.col("dept_b").alias("department_id_b"),
+            "department_b",
+            F.col("n_baskets").cast("long").alias("n_baskets"),
+            (F.col("n_baskets") / F.col("_n")).alias("basket_share"),
+            (
+                F.col("n_baskets").cast("double") * F.col("_n").cast("double")
+                / (F.col("_na").cast("double") * F.col("_nb").cast("double"))
+            ).alias("lift"),
+        )
+    )

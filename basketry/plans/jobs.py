@@ -235,3 +235,13 @@ def reorder_prediction(spark: SparkSession, tables_dir: str, threshold: float =
 
     t = ShopTables(spark, tables_dir)
     return predict(t.orders, t.prior, t.train, t.products, threshold)
+
+
+def reorder_prediction_holdout(
+    spark: SparkSession, tables_dir: str, holdout_share: float = 0.2, threshold: float = 0.2
+) -> DataFrame:
+    """Held-out quality of the reorder model: AUC and F1 on users kept out of fitting."""
+    from basketry.operators.prediction import holdout_metrics
+
+    t = ShopTables(spark, tables_dir)
+    return holdout_metrics(t.orders, t.prior, t.train, t.products, holdout_share, threshold)

@@ -153,6 +153,29 @@ def approx_frequent_itemsets(
     return itemsets.select("items", (F.col("freq") / F.lit(n)).alias("est_support"))
 
 
+def rules_by_lift(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 10,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+) -> DataFrame:
+    """Each consequent's ``k`` rules of highest lift, mined from the baskets of all orders."""
+    return mining.rules_by_lift(association_rules_all_orders(spark, tables_dir, min_support, min_confidence), k)
+
+
+def department_basket_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of all orders' baskets that hold each department."""
+    t = ShopTables(spark, tables_dir)
+    return mining.department_basket_share(t.lines(), t.products, t.departments)
+
+
+def department_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Departments bought together in one order, with share and lift."""
+    t = ShopTables(spark, tables_dir)
+    return mining.department_pairs(t.lines(), t.products, t.departments)
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 BUILD_BASKETS_SQL = """
@@ -185,3 +208,26 @@ ranked AS (SELECT product_name, similar_name,
                   n_together, score FROM scored)
 SELECT * FROM ranked WHERE rank <= 10
 """
+
+_ORDER_DEPARTMENTS = """
+WITH d AS (SELECT DISTINCT l.order_id, p.department_id
+           FROM (SELECT order_id, product_id FROM order_products_prior UNION ALL
+                 SELECT order_id, product_id FROM order_products_train) l
+           JOIN products p USING (product_id)),
+n AS (SELECT count(DISTINCT order_id) AS n FROM d),
+s AS (SELECT department_id, count(*) AS n_baskets FROM d WHERE department_id IS NOT NULL GROUP BY 1)
+"""
+
+DEPARTMENT_BASKET_SHARE_SQL = _ORDER_DEPARTMENTS + """
+SELECT s.department_id, x.department, s.n_baskets, s.n_baskets / n.n AS basket_share
+FROM s CROSS JOIN n LEFT JOIN departments x ON x.department_id = s.department_id
+"""
+
+DEPARTMENT_PAIRS_SQL = _ORDER_DEPARTMENTS + """,
+pr AS (SELECT a.department_id AS a, b.department_id AS b, count(*) AS n_ab
+       FROM d a JOIN d b ON a.order_id = b.order_id AND a.department_id < b.department_id GROUP BY 1, 2)
+SELECT pr.a AS department_id_a, xa.department AS department_a, pr.b AS department_id_b, xb.department AS department_b,
+       pr.n_ab AS n_baskets, pr.n_ab / n.n AS basket_share, pr.n_ab * n.n / (sa.n_baskets * sb.n_baskets) AS lift
+FROM pr CROSS JOIN n JOIN s sa ON sa.department_id = pr.a JOIN s sb ON sb.department_id = pr.b
+LEFT JOIN departments xa ON xa.department_id = pr.a LEFT JOIN departments xb ON xb.department_id = pr.b
+"""

@@ -131,3 +131,45 @@ def test_holdout_counts_containing_baskets(spark):
     hold = spark.createDataFrame([(1, ["a", "b"]), (2, ["a", "c"]), (3, ["a", "b", "c"]), (4, [])], "order_id long, items array<string>")
     got = {(tuple(r.antecedent), r.n_antecedent, r.n_both, r.holdout_confidence) for r in mining.holdout_check(rules, hold).collect()}
     assert got == {(("a",), 3, 2, 2 / 3), (("a", "c"), 2, 1, 0.5), (("z",), 0, 0, None)}
+
+
+def test_rules_by_lift_keeps_each_consequents_top_rules(train_baskets):
+    rules = mining.association_rules(train_baskets, 0.01, 0.3)
+    local = [(tuple(r.antecedent), r.consequent[0], r.confidence, r.lift, r.support) for r in rules.collect()]
+    by_y: dict[str, list] = {}
+    for a, y, conf, lift, sup in local:
+        by_y.setdefault(y, []).append((-lift, -conf, "|".join(sorted(a)), a, conf, lift, sup))
+    want = set()
+    for y, rows in by_y.items():
+        for rank, (_, _, _, a, conf, lift, sup) in enumerate(sorted(rows)[:2], start=1):
+            want.add(((y,), rank, a, conf, lift, sup))
+    got = {(tuple(r.consequent), r.rank, tuple(r.antecedent), r.confidence, r.lift, r.support) for r in mining.rules_by_lift(rules, 2).collect()}
+    assert got == want
+    with pytest.raises(ValueError):
+        mining.rules_by_lift(rules, -1)
+
+
+def test_department_share_and_pairs_match_brute_force(spark):
+    from fixtures import tiny_shop
+
+    products, orders, prior, train = tiny_shop(spark)
+    lines = prior.unionByName(train)
+    depts = spark.createDataFrame([(1, "fruit"), (2, "bakery"), (3, "dairy")], "department_id int, department string")
+    dept_of = {r.product_id: r.department_id for r in products.collect()}
+    baskets: dict[int, set] = {}
+    for r in lines.collect():
+        if r.product_id in dept_of:
+            baskets.setdefault(r.order_id, set())
+            if dept_of[r.product_id] is not None:
+                baskets[r.order_id].add(dept_of[r.product_id])
+    n = len(baskets)
+    single = Counter(d for b in baskets.values() for d in b)
+    pairs = Counter(p for b in baskets.values() for p in combinations(sorted(b), 2))
+    names = {1: "fruit", 2: "bakery", 3: "dairy"}
+    share = mining.department_basket_share(lines, products, depts).collect()
+    assert {tuple(r) for r in share} == {(d, names.get(d), c, c / n) for d, c in single.items()}
+    got = {tuple(r) for r in mining.department_pairs(lines, products, depts).collect()}
+    want = {
+        (a, names.get(a), b, names.get(b), c, c / n, c * n / (single[a] * single[b])) for (a, b), c in pairs.items()
+    }
+    assert got == want
