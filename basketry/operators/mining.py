@@ -32,6 +32,9 @@ DEFAULT_MIN_SUPPORT = 0.001
 DEFAULT_MIN_CONFIDENCE = 0.4
 # Refuse to mine when the output is provably larger than this many itemsets.
 DEFAULT_MAX_ITEMSETS = 20_000_000
+# Baskets with more names than this have their name pairs generated block by
+# block across tasks (see basket_pairs).
+PAIR_BLOCK = 512
 
 
 class ItemsetExplosion(ValueError):
@@ -227,13 +230,58 @@ def _pairs(items: Column) -> Column:
     )
 
 
-def pair_counts(baskets: DataFrame, min_orders: int = 1) -> DataFrame:
+def _cross_pairs(left: Column, right: Column) -> Column:
+    """Every (a, b) with a from ``left`` and b from ``right``, as structs."""
+    return F.flatten(F.transform(left, lambda x: F.transform(right, lambda y: F.struct(x.alias("a"), y.alias("b")))))
+
+
+def basket_pairs(baskets: DataFrame, block: int = PAIR_BLOCK) -> DataFrame:
+    """One row ``p`` = (a, b) per pair of different names of each sorted basket, a < b.
+
+    A basket of ``m`` names has ``m * (m - 1) / 2`` pairs. Baskets of at most
+    ``block`` names expand where they are. A larger basket is cut into sorted
+    blocks of ``block`` names; each of its blocks is sent to its own shuffle
+    partition, and there it expands against itself and against every later
+    block. So a basket holding much of the catalogue is expanded by many tasks
+    at once, never more than ``block**2`` pairs per row, and the counts stay
+    exact.
+    """
+    if block is None or int(block) < 2:
+        raise ValueError(f"block must be >= 2, got {block!r}")
+    block = int(block)
+    items = F.col("items")
+    small = baskets.where(F.size(items) <= block).select(F.explode(_pairs(items)).alias("p"))
+    n_blocks = F.ceil(F.size(items) / F.lit(block)).cast("int")
+    first = baskets.where(F.size(items) > block).select(
+        items, F.xxhash64(items).alias("_h"), F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("_i")
+    )
+    spread = first.repartition(_shuffle_partitions(baskets), "_h", "_i")
+    by_block = spread.select(
+        items,
+        "_i",
+        F.slice(items, F.col("_i") * block + 1, F.lit(block)).alias("_l"),
+        F.explode(F.sequence(F.col("_i"), n_blocks - 1)).alias("_j"),
+    )
+    right = F.slice(items, F.col("_j") * block + 1, F.lit(block))
+    big = by_block.select(
+        F.explode(
+            F.when(F.col("_i") == F.col("_j"), _pairs(F.col("_l"))).otherwise(_cross_pairs(F.col("_l"), right))
+        ).alias("p")
+    )
+    return small.unionByName(big)
+
+
+def _shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def pair_counts(baskets: DataFrame, min_orders: int = 1, block: int = PAIR_BLOCK) -> DataFrame:
     """Baskets holding each pair of different names (``item_a < item_b``), if at least ``min_orders``.
 
-    Pairs are generated inside each basket and counted with a partial
+    Pairs come from ``basket_pairs`` and are counted with a partial
     aggregation before the shuffle, so a popular pair is summed map-side.
     """
-    pairs = baskets.select(F.explode(_pairs(F.col("items"))).alias("p"))
+    pairs = basket_pairs(baskets, block)
     return (
         pairs.groupBy(F.col("p.a").alias("item_a"), F.col("p.b").alias("item_b"))
         .agg(F.count(F.lit(1)).alias("n_orders"))
@@ -241,7 +289,7 @@ def pair_counts(baskets: DataFrame, min_orders: int = 1) -> DataFrame:
     )
 
 
-def similar_products(baskets: DataFrame, k: int = 10) -> DataFrame:
+def similar_products(baskets: DataFrame, k: int = 10, block: int = PAIR_BLOCK) -> DataFrame:
     """For each name, the ``k`` names with the highest co-occurrence score (ties by name).
 
     ``score = freq(a, b) / sqrt(freq(a) * freq(b))``; the ranking window is
@@ -250,7 +298,7 @@ def similar_products(baskets: DataFrame, k: int = 10) -> DataFrame:
     """
     if k is None or int(k) < 0:
         raise ValueError(f"k must be >= 0, got {k!r}")
-    together = pair_counts(baskets, 1)
+    together = pair_counts(baskets, 1, block)
     both = together.select(F.col("item_a").alias("product_name"), F.col("item_b").alias("similar_name"), "n_orders").unionByName(
         together.select(F.col("item_b").alias("product_name"), F.col("item_a").alias("similar_name"), "n_orders")
     )

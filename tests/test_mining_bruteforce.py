@@ -173,3 +173,25 @@ def test_department_share_and_pairs_match_brute_force(spark):
         (a, names.get(a), b, names.get(b), c, c / n, c * n / (single[a] * single[b])) for (a, b), c in pairs.items()
     }
     assert got == want
+
+
+@pytest.mark.parametrize("block", [2, 3, 4])
+def test_big_baskets_split_into_blocks_give_the_same_pairs(spark, block):
+    # Baskets of 0 to 9 names, so some sit on a block edge and some span several blocks.
+    names = [f"n{i}" for i in range(9)] + ["Ä", "a b", "n1 "]
+    local = [names[:m] for m in range(0, 10)] + [["n3", "n7", "Ä"], names, names[3:], ["a b"]]
+    local = [sorted(set(b)) for b in local]
+    baskets = spark.createDataFrame([(i, b) for i, b in enumerate(local)], "order_id int, items array<string>")
+    want = Counter(p for b in local for p in combinations(b, 2))
+    pairs = [tuple(r.p) for r in mining.basket_pairs(baskets, block).collect()]
+    assert Counter(pairs) == want
+    got = {(r.item_a, r.item_b): r.n_orders for r in mining.pair_counts(baskets, 2, block).collect()}
+    assert got == {p: c for p, c in want.items() if c >= 2}
+    unsplit = {tuple(r) for r in mining.similar_products(baskets, 4, 10_000).collect()}
+    assert {tuple(r) for r in mining.similar_products(baskets, 4, block).collect()} == unsplit
+
+
+def test_block_below_two_is_refused(spark):
+    baskets = spark.createDataFrame([(1, ["a", "b"])], "order_id int, items array<string>")
+    with pytest.raises(ValueError):
+        mining.basket_pairs(baskets, 1)
