@@ -16,14 +16,18 @@ def user_order_summary(orders: DataFrame, lines: DataFrame, products: DataFrame)
     """
     owners = distinct_orders(orders).select("order_id", "user_id")
     users = owners.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_orders"))
-    lines_per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    n_lines = lines_per_order.join(owners, "order_id").groupBy("user_id").agg(F.sum("_n").alias("n_lines"))
-    names = (
-        lines.where(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
+    # Lines meet their owners once; one row per (user, product id), counted
+    # map-side, then feeds both the line count and the name count.
+    per_product = (
+        lines.select("order_id", "product_id")
         .join(owners, "order_id")
+        .groupBy("user_id", "product_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    n_lines = per_product.groupBy("user_id").agg(F.sum("_n").alias("n_lines"))
+    names = (
+        per_product.where(F.col("product_id").isNotNull())
         .select("user_id", "product_id")
-        .distinct()
         .join(products.where(F.col("product_name").isNotNull()).select("product_id", "product_name"), "product_id")
         .select("user_id", "product_name")
         .distinct()
