@@ -135,3 +135,46 @@ def suggest_for_last_order(orders: DataFrame, prior: DataFrame, products: DataFr
     carts = carts_from_last_prior_order(orders, prior, products)
     return recommend_products(carts, rules, k).select(F.col("cart_id").alias("user_id"), "suggestion")
 
+
+
+def suggestion_hit_rate(suggestions: DataFrame, orders: DataFrame, train: DataFrame, products: DataFrame) -> DataFrame:
+    """How many suggestions each customer then bought in their train order, summed over customers.
+
+    ``suggestions`` has (user_id, suggestion). Only customers with a train
+    order and at least one suggestion count. One row: ``n_users``,
+    ``n_suggestions``, ``n_hits`` (suggestions among the names of the user's
+    train order), ``n_bought`` (distinct names of those train orders),
+    ``precision = n_hits / n_suggestions``, ``recall = n_hits / n_bought`` and
+    ``users_with_hit``. Every step is a join or grouping on user and name, so
+    no customer's rows meet in one task beyond their own few names.
+    """
+    train_orders = orders.where(F.col("eval_set") == "train").select("order_id", "user_id").dropDuplicates(["order_id"])
+    bought = (
+        train.where(F.col("product_id").isNotNull())
+        .select("order_id", "product_id")
+        .join(products.where(F.col("product_name").isNotNull()).select("product_id", "product_name"), "product_id")
+        .join(train_orders, "order_id")
+        .select("user_id", F.col("product_name").alias("suggestion"))
+        .distinct()
+        .withColumn("_bought", F.lit(True))
+    )
+    offered = suggestions.select("user_id", "suggestion").distinct().withColumn("_offered", F.lit(True))
+    per_user = (
+        offered.join(bought, ["user_id", "suggestion"], "full")
+        .groupBy("user_id")
+        .agg(
+            F.count("_offered").alias("_s"),
+            F.count(F.when(F.col("_offered") & F.col("_bought"), 1)).alias("_h"),
+            F.count("_bought").alias("_b"),
+        )
+        .where((F.col("_s") > 0) & (F.col("_b") > 0))
+    )
+    return per_user.agg(
+        F.count(F.lit(1)).alias("n_users"),
+        F.coalesce(F.sum("_s"), F.lit(0)).cast("long").alias("n_suggestions"),
+        F.coalesce(F.sum("_h"), F.lit(0)).cast("long").alias("n_hits"),
+        F.coalesce(F.sum("_b"), F.lit(0)).cast("long").alias("n_bought"),
+        (F.sum("_h") / F.sum("_s")).alias("precision"),
+        (F.sum("_h") / F.sum("_b")).alias("recall"),
+        F.count(F.when(F.col("_h") > 0, 1)).alias("users_with_hit"),
+    )

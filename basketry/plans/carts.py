@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.operators import mining as mining_ops
 from basketry.operators import recommend
-from basketry.plans.mining import train_rules
+from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
+from basketry.plans.mining import prior_baskets, train_rules
 from basketry.sources.tables import ShopTables
 
 
@@ -61,6 +63,26 @@ def suggest_for_last_order(spark: SparkSession, tables_dir: str, k: int = 5) ->
     return recommend.suggest_for_last_order(t.orders, t.prior, t.products, train_rules(spark, tables_dir), k)
 
 
+def suggestion_hit_rate(
+    spark: SparkSession,
+    tables_dir: str,
+    k: int = 5,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+) -> DataFrame:
+    """Precision and recall of rule suggestions against what customers bought next.
+
+    Rules are mined from the prior baskets only; each customer's cart is their
+    latest prior order, and the suggestions are scored against their train
+    order, which comes later. The rules never see the orders they are scored
+    on, so the figures hold out by time.
+    """
+    t = ShopTables(spark, tables_dir)
+    rules = mining_ops.association_rules(prior_baskets(spark, tables_dir), min_support, min_confidence)
+    suggestions = recommend.suggest_for_last_order(t.orders, t.prior, t.products, rules, k)
+    return recommend.suggestion_hit_rate(suggestions, t.orders, t.train, t.products)
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 PARSE_CARTS_SQL = r"""

@@ -230,3 +230,32 @@ def test_approx_top_products_are_within_their_error(spark, shop_dir):
     top2 = [r.product_name for r in jobs.approx_top_products(spark, shop_dir, 2, eps).collect()]
     ranked = sorted(sales.items(), key=lambda kv: -kv[1])
     assert len(top2) == 2 and all(sales[name] >= ranked[2][1] - eps * lines for name in top2)
+
+
+def test_suggestion_hit_rate_scores_prior_rules_on_the_later_train_order(spark, shop_dir):
+    distinct_orders = set(ORDERS)
+    latest, train_order = {}, {}
+    for order_id, user_id, eval_set, number, *_ in distinct_orders:
+        if eval_set == "prior" and (user_id not in latest or number > latest[user_id][0]):
+            latest[user_id] = (number, order_id)
+        if eval_set == "train":
+            train_order[user_id] = order_id
+    prior_baskets = baskets_of(PRIOR)
+    user_carts = {u: prior_baskets[o] for u, (_, o) in latest.items() if prior_baskets.get(o)}
+    offered = defaultdict(set)
+    for user, name in recommend(user_carts, rules_of(prior_baskets)):
+        offered[user].add(name)
+    train_baskets = baskets_of(TRAIN)
+    per_user = []
+    for user, names in offered.items():
+        bought = set(train_baskets.get(train_order.get(user), []))
+        if bought:
+            per_user.append((len(names), len(names & bought), len(bought)))
+    assert per_user and any(h for _, h, _ in per_user)
+    got = carts.suggestion_hit_rate(spark, shop_dir).collect()
+    assert len(got) == 1
+    row = got[0]
+    s, h, b = (sum(x[i] for x in per_user) for i in range(3))
+    assert (row.n_users, row.n_suggestions, row.n_hits, row.n_bought) == (len(per_user), s, h, b)
+    assert close(row.precision, h / s) and close(row.recall, h / b)
+    assert row.users_with_hit == sum(1 for _, hits, _ in per_user if hits)
