@@ -32,6 +32,8 @@ DEFAULT_MIN_SUPPORT = 0.001
 DEFAULT_MIN_CONFIDENCE = 0.4
 # Refuse to mine when the output is provably larger than this many itemsets.
 DEFAULT_MAX_ITEMSETS = 20_000_000
+# Refuse to mine the rules inside carts past this many frequent antecedents.
+DEFAULT_MAX_ANTECEDENTS = 1_000_000
 # Baskets with more names than this have their name pairs generated block by
 # block across tasks (see basket_pairs).
 PAIR_BLOCK = 512
@@ -182,6 +184,116 @@ def association_rules(
     return rules_from_itemsets(itemsets, F.lit(n).cast("long"), min_confidence)
 
 
+def rules_inside_carts(
+    baskets: DataFrame,
+    carts: DataFrame,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+    max_itemsets: int | None = DEFAULT_MAX_ANTECEDENTS,
+) -> DataFrame:
+    """The rules of ``association_rules`` whose antecedent lies inside at least one cart.
+
+    Matching a cart only ever uses rules whose antecedent is a subset of it,
+    so these are exactly the rules every cart operator needs, and they stay
+    few even when the support bound is so low that the whole rule family is
+    too large to list. ``baskets`` has ``order_id`` and sorted ``items``;
+    ``carts`` has ``cart_id`` and ``items``.
+
+    Antecedents grow level by level inside each cart: a frequent set is
+    extended by a frequent name of the same cart that sorts after its last
+    name, and the new sets are counted with the pivot containment join. Each
+    level is checkpointed, and the levels end at the largest cart. The
+    consequents of every frequent antecedent are then counted from the
+    baskets that hold it. Measures are those of ``association_rules``.
+    """
+    from basketry.operators.containment import sets_containing
+
+    if not 0 < min_support <= 1:
+        raise ValueError(f"min_support must be in (0, 1], got {min_support}")
+    if not 0 <= min_confidence <= 1:
+        raise ValueError(f"min_confidence must be in [0, 1], got {min_confidence}")
+    spark = baskets.sparkSession
+    ensure_checkpoint_dir(spark)
+    baskets = baskets.select("order_id", "items").checkpoint(eager=True)
+    n = baskets.count()
+    if n == 0:
+        return spark.createDataFrame([], "antecedent array<string>, consequent array<string>, confidence double, lift double, support double")
+    bound = min_count(min_support, n)
+    if bound == 1 and max_itemsets is not None:
+        # Every subset of a cart's overlap with a basket is then frequent.
+        overlap = (
+            carts.select("cart_id", F.explode(F.array_distinct("items")).alias("item"))
+            .join(baskets.select("order_id", F.explode("items").alias("item")), "item")
+            .groupBy("cart_id", "order_id")
+            .agg(F.count(F.lit(1)).alias("_k"))
+            .agg(F.max("_k"))
+            .first()[0]
+        ) or 0
+        if overlap >= 63 or (1 << overlap) - 1 > max_itemsets:
+            raise ItemsetExplosion(
+                f"min_support={min_support} over {n} baskets makes a single basket frequent, and a cart shares "
+                f"{overlap} names with one basket: more than max_itemsets={max_itemsets} antecedents"
+            )
+    singles = item_frequencies(baskets).where(F.col("freq") >= bound).checkpoint(eager=True)
+    cart_items = (
+        carts.select("cart_id", F.explode(F.array_distinct("items")).alias("item"))
+        .join(singles.select("item"), "item")
+        .checkpoint(eager=True)
+    )
+    level = cart_items.select("cart_id", F.array("item").alias("x"))
+    in_carts = singles.join(cart_items.select("item").distinct(), "item", "left_semi")
+    found = [in_carts.select(F.array("item").alias("x"), F.col("freq").alias("f_x"))]
+    total = 0
+    while True:
+        grown = (
+            level.join(cart_items, "cart_id")
+            .where(F.col("item") > F.element_at("x", -1))
+            .select("cart_id", F.concat("x", F.array("item")).alias("x"))
+        )
+        counted = (
+            sets_containing(baskets, "order_id", grown.select("x").distinct(), "x")
+            .groupBy("x")
+            .agg(F.count(F.lit(1)).alias("f_x"))
+            .where(F.col("f_x") >= bound)
+            .checkpoint(eager=True)
+        )
+        added = counted.count()
+        if added == 0:
+            break
+        total += added
+        if max_itemsets is not None and total > max_itemsets:
+            raise ItemsetExplosion(
+                f"more than max_itemsets={max_itemsets} frequent antecedents inside the carts at min_support={min_support}"
+            )
+        found.append(counted)
+        level = grown.join(counted.select("x"), "x").select("cart_id", "x").checkpoint(eager=True)
+    antecedents = found[0]
+    for part in found[1:]:
+        antecedents = antecedents.unionByName(part)
+    holders = sets_containing(baskets, "order_id", antecedents.select("x"), "x")
+    unions = (
+        holders.select("x", F.explode("items").alias("_y"))
+        .where(~F.array_contains(F.col("x"), F.col("_y")))
+        .groupBy("x", "_y")
+        .agg(F.count(F.lit(1)).alias("_f_union"))
+        .where(F.col("_f_union") >= bound)
+    )
+    confidence = F.col("_f_union") / F.col("f_x")
+    return (
+        unions.join(antecedents, "x")
+        .join(singles.select(F.col("item").alias("_y"), F.col("freq").alias("_f_y")), "_y")
+        .withColumn("confidence", confidence)
+        .where(F.col("confidence") >= F.lit(float(min_confidence)))
+        .select(
+            F.col("x").alias("antecedent"),
+            F.array("_y").alias("consequent"),
+            "confidence",
+            (F.col("confidence") / (F.col("_f_y") / F.lit(n))).alias("lift"),
+            (F.col("_f_union") / F.lit(n)).alias("support"),
+        )
+    )
+
+
 def grouped_association_rules(
     baskets: DataFrame,
     group: str,

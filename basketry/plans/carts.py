@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from basketry.operators import mining as mining_ops
 from basketry.operators import recommend
-from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
-from basketry.plans.mining import prior_baskets, train_rules
+from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT, ItemsetExplosion
+from basketry.plans.mining import prior_baskets, train_baskets, train_rules
 from basketry.sources.tables import ShopTables
 
 
@@ -16,6 +16,22 @@ def _carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return recommend.parse_carts(ShopTables(spark, tables_dir).cart_requests)
 
 
+def rules_for_carts(spark: SparkSession, tables_dir: str, carts: DataFrame) -> DataFrame:
+    """The train rules that matching ``carts`` needs.
+
+    Normally the shared stored rule model. When the support bound is so low
+    that the whole rule family cannot be listed, exactly the rules whose
+    antecedent lies inside some cart are mined instead; every cart matches
+    the same rules either way.
+    """
+    try:
+        return train_rules(spark, tables_dir)
+    except ItemsetExplosion:
+        return mining_ops.rules_inside_carts(
+            train_baskets(spark, tables_dir), carts, DEFAULT_MIN_SUPPORT, DEFAULT_MIN_CONFIDENCE
+        )
+
+
 def parse_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One parsed cart per distinct cart request."""
     return _carts(spark, tables_dir)
@@ -23,22 +39,26 @@ def parse_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def match_rules(spark: SparkSession, tables_dir: str, k: int | None = 5) -> DataFrame:
     """Each cart's ``k`` most confident matching train rules."""
-    return recommend.match_rules(_carts(spark, tables_dir), train_rules(spark, tables_dir), k)
+    c = _carts(spark, tables_dir)
+    return recommend.match_rules(c, rules_for_carts(spark, tables_dir, c), k)
 
 
 def recommend_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Up to ``k`` suggestions per cart request."""
-    return recommend.recommend_products(_carts(spark, tables_dir), train_rules(spark, tables_dir), k)
+    c = _carts(spark, tables_dir)
+    return recommend.recommend_products(c, rules_for_carts(spark, tables_dir, c), k)
 
 
 def suggest_all_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consequents of every matching rule per cart request."""
-    return recommend.suggest_all_matching(_carts(spark, tables_dir), train_rules(spark, tables_dir))
+    c = _carts(spark, tables_dir)
+    return recommend.suggest_all_matching(c, rules_for_carts(spark, tables_dir, c))
 
 
 def cart_match_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed size, matching rules and suggestions per cart request."""
-    return recommend.cart_match_stats(_carts(spark, tables_dir), train_rules(spark, tables_dir))
+    c = _carts(spark, tables_dir)
+    return recommend.cart_match_stats(c, rules_for_carts(spark, tables_dir, c))
 
 
 def suggestion_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,13 +74,15 @@ def unknown_cart_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_from_text(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Suggestions per request straight from its raw cart text."""
     t = ShopTables(spark, tables_dir)
-    return recommend.recommend_from_text(t.cart_requests, train_rules(spark, tables_dir), k)
+    rules = rules_for_carts(spark, tables_dir, recommend.parse_carts(t.cart_requests))
+    return recommend.recommend_from_text(t.cart_requests, rules, k)
 
 
 def suggest_for_last_order(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Suggestions per customer from their latest prior order."""
     t = ShopTables(spark, tables_dir)
-    return recommend.suggest_for_last_order(t.orders, t.prior, t.products, train_rules(spark, tables_dir), k)
+    rules = rules_for_carts(spark, tables_dir, recommend.carts_from_last_prior_order(t.orders, t.prior, t.products))
+    return recommend.suggest_for_last_order(t.orders, t.prior, t.products, rules, k)
 
 
 def suggestion_hit_rate(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import approx, quality, recommend, sales
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
+from basketry.plans.carts import rules_for_carts
 from basketry.plans.mining import stored_train_rules
 from basketry.schemas import ORDER_LINES
 from basketry.session import job_dir
@@ -115,8 +116,8 @@ def cart_suggestions_job(spark: SparkSession, tables_dir: str, k: int = 5, out_d
     Requests of this run replace any suggestions stored for them before, so a
     rerun over the same requests leaves the table unchanged.
     """
-    rules = rule_training_job(spark, tables_dir)
     carts = recommend.parse_carts(ShopTables(spark, tables_dir).cart_requests)
+    rules = rules_for_carts(spark, tables_dir, carts)
     fresh = recommend.recommend_products(carts, rules, k).select(F.col("cart_id").alias("request_id"), "suggestion")
     table = VersionedTable(spark, out_dir or job_dir(spark, "cart_suggestions", tables_dir))
     stored = table.read()

@@ -195,3 +195,70 @@ def test_block_below_two_is_refused(spark):
     baskets = spark.createDataFrame([(1, ["a", "b"])], "order_id int, items array<string>")
     with pytest.raises(ValueError):
         mining.basket_pairs(baskets, 1)
+
+
+
+def _rules_inside(rules, carts):
+    cart_sets = [set(items) for items in carts]
+    return [r for r in rules if any(set(r.antecedent) <= c for c in cart_sets)]
+
+
+def as_map(rows):
+    return {(tuple(r.antecedent), r.consequent[0]): (r.confidence, r.lift, r.support) for r in rows}
+
+
+def assert_same_measures(got: dict, want: dict):
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert got[key] == pytest.approx(value), key
+
+
+@pytest.mark.parametrize("min_support", [0.01, 0.02])
+def test_rules_inside_carts_equal_the_full_rules_they_cover(spark, train_baskets, min_support):
+    from basketry.operators import recommend
+
+    full = mining.association_rules(train_baskets, min_support, 0.3)
+    local = [r.items for r in train_baskets.orderBy("order_id").collect() if r.items]
+    # Carts made up for the test from basket names: leading names of baskets,
+    # one cart merging three baskets, a name that is no product, an empty cart.
+    cart_rows = [(i, list(b[: 1 + i % 4]) + (["not a product"] if i % 5 == 0 else [])) for i, b in enumerate(local[:40])]
+    cart_rows.append((1000, sorted({x for b in local[:3] for x in b})))
+    cart_rows.append((1001, []))
+    carts = spark.createDataFrame(cart_rows, "cart_id long, items array<string>")
+    inside = mining.rules_inside_carts(train_baskets, carts, min_support, 0.3)
+    want = _rules_inside(full.collect(), [items for _, items in cart_rows])
+    got = inside.collect()
+    assert len(got) == len(want) > 0
+    assert_same_measures(as_map(got), as_map(want))
+
+    def ranked(rules):
+        return {(r.cart_id, tuple(r.antecedent), r.consequent[0], r.rule_rank) for r in recommend.match_rules(carts, rules, 5).collect()}
+
+    assert ranked(inside) == ranked(full)
+
+
+def test_rules_inside_carts_at_a_bound_of_one_basket(spark):
+    # Made-up baskets; one holds 30 names, so listing every itemset is refused.
+    big = sorted(f"g{i:02d}" for i in range(30))
+    local = [["a", "b", "c"], ["a", "b"], ["b", "c", "d"], ["a", "d"], big, ["a", "g01", "g02"]]
+    baskets = spark.createDataFrame([(i, b) for i, b in enumerate(local)], "order_id long, items array<string>")
+    with pytest.raises(mining.ItemsetExplosion):
+        mining.association_rules(baskets, 0.001, 0.4)
+    cart_rows = [(1, ["a", "b"]), (2, ["g01", "g02", "a"]), (3, ["c"]), (4, ["zz"])]
+    carts = spark.createDataFrame(cart_rows, "cart_id long, items array<string>")
+    sets = [set(b) for b in local]
+    names = sorted(set().union(*sets))
+    want = {}
+    for _, cart in cart_rows:
+        cart = sorted(cart)
+        for size in range(1, len(cart) + 1):
+            for x in combinations(cart, size):
+                f_x = sum(1 for s in sets if set(x) <= s)
+                if f_x == 0:
+                    continue
+                for y in names:
+                    f_xy = sum(1 for s in sets if set(x) <= s and y in s) if y not in x else 0
+                    if f_xy >= 1 and f_xy / f_x >= 0.4:
+                        f_y = sum(1 for s in sets if y in s)
+                        want[(x, y)] = (f_xy / f_x, (f_xy / f_x) / (f_y / len(sets)), f_xy / len(sets))
+    assert_same_measures(as_map(mining.rules_inside_carts(baskets, carts, 0.001, 0.4).collect()), want)
