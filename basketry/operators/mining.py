@@ -92,6 +92,12 @@ def _guard(n_baskets: int, largest: int, min_support: float, max_itemsets: int |
         )
 
 
+def whole_family_exceeds(baskets: DataFrame, min_support: float, limit: int) -> bool:
+    """True when one basket is frequent and the largest basket alone has more than ``limit`` subsets."""
+    n, largest = _basket_stats(baskets)
+    return min_count(min_support, n) <= 1 and (largest >= 63 or (1 << largest) - 1 > limit)
+
+
 def _fit_itemsets(baskets: DataFrame, min_support: float, num_partitions: int | None) -> DataFrame:
     # Conditional FP-trees are spread over this many tasks; the basket input may
     # have been coalesced by adaptive execution, so use the cluster's parallelism.

@@ -20,16 +20,18 @@ def rules_for_carts(spark: SparkSession, tables_dir: str, carts: DataFrame) -> D
     """The train rules that matching ``carts`` needs.
 
     Normally the shared stored rule model. When the support bound is so low
-    that the whole rule family cannot be listed, exactly the rules whose
+    that the whole rule family is too large to list (one basket is frequent
+    and the largest basket has more than ~2^20 subsets), exactly the rules whose
     antecedent lies inside some cart are mined instead; every cart matches
     the same rules either way.
     """
-    try:
-        return train_rules(spark, tables_dir)
-    except ItemsetExplosion:
-        return mining_ops.rules_inside_carts(
-            train_baskets(spark, tables_dir), carts, DEFAULT_MIN_SUPPORT, DEFAULT_MIN_CONFIDENCE
-        )
+    baskets = train_baskets(spark, tables_dir)
+    if not mining_ops.whole_family_exceeds(baskets, DEFAULT_MIN_SUPPORT, mining_ops.DEFAULT_MAX_ANTECEDENTS):
+        try:
+            return train_rules(spark, tables_dir)
+        except ItemsetExplosion:
+            pass
+    return mining_ops.rules_inside_carts(baskets, carts, DEFAULT_MIN_SUPPORT, DEFAULT_MIN_CONFIDENCE)
 
 
 def parse_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
