@@ -1,7 +1,7 @@
 """Language identification by string kernels.
 
 Two texts are alike as far as they share character n-grams of one to three characters,
-each counted once (a blended-spectrum presence kernel). Nyström landmarks, a few texts of
+each counted once and in lower case (a blended-spectrum presence kernel). Nyström landmarks, a few texts of
 each language, stand for the whole kernel; one ridge regression per language against the
 rest learns on them. Texts are scored by products of batch matrices.
 """
@@ -40,7 +40,7 @@ class LanguageModel:
 
 def presence(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(texts by n-gram buckets: 1 where present, over the root of the row's sum; which texts have a letter)."""
-    codes = TextCodes(texts)
+    codes = TextCodes([t.lower() for t in texts])
     table = np.zeros(len(texts) << BITS, np.float32)
     for n in SIZES:
         text, bucket = codes.char_buckets(n, BITS)
@@ -72,26 +72,30 @@ def fit_languages(rows: pd.DataFrame) -> LanguageModel:
     return LanguageModel(languages, landmarks.T.copy(), (root @ solved).astype(np.float32))
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """(doc_id, lang_pred, score): the best language's share of the positive scores.
+def text_languages(texts: list[str], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
+    """(language, score from 0 to 1) of each text; ``und`` and 0 for texts without a letter.
 
-    Texts that are null or have no letter are ``und`` with score 0, as are all texts when
-    the model has learned no language.
+    The regression gives a text like those of its language about 1 and others about 0. All
+    texts are ``und`` when the model has learned no language.
     """
+    names = np.array([*model.languages, UNDETERMINED], object)
+    found, best = [np.zeros(0, object)], [np.zeros(0)]
+    for at in range(0, len(texts), BATCH):
+        grams, letters = presence(texts[at : at + BATCH])
+        scores = np.hstack([(grams @ model.landmarks) @ model.weights, np.full((len(grams), 1), -np.inf)])
+        top = np.where(letters, scores.argmax(1), len(names) - 1)
+        found.append(names[top])
+        best.append(scores[np.arange(len(top)), top].clip(0, 1))
+    return np.concatenate(found), np.concatenate(best)
+
+
+def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """(doc_id, lang_pred, score) of every document; null texts are ``und``, repeated rows are judged each."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names = np.array([*model.languages, UNDETERMINED], object)
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            best, share = [np.zeros(0, int)], [np.zeros(0)]
-            for at in range(0, len(texts), BATCH):
-                grams, letters = presence(texts[at : at + BATCH])
-                scores = np.maximum((grams @ model.landmarks) @ model.weights, 1e-9)
-                scores = np.hstack([scores, np.zeros((len(scores), 1))])
-                top = np.where(letters, scores.argmax(1), len(names) - 1)
-                best.append(top)
-                share.append(scores[np.arange(len(top)), top] / np.maximum(scores.sum(1), 1e-9))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names[np.concatenate(best)], "score": np.concatenate(share).clip(0, 1)})
+            names, scores = text_languages([t or "" for t in batch["text"]], model)
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
 

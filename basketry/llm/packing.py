@@ -156,8 +156,13 @@ def pack_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, per_parti
     return done.unionByName(left).drop("open")
 
 
-def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
-    tokens = token_pieces(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
+def pack_documents(docs: DataFrame, definition: str | None = None) -> DataFrame:
+    """Tokenise documents and place them: (doc_id, piece, start, length, ids_crc32, sequence_id, offset)."""
+    tokens = token_pieces(docs, definition or tokenizer_file("byte_bpe_50k.json"))
     pieces = stored(tokens.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
     return pack_sequences(pieces).select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every document lies in the training sequences, with a checksum of its ids."""
+    return pack_documents(read_table(spark, folder, "documents"))

@@ -82,19 +82,22 @@ def train_quality(labelled: DataFrame, updates: int = UPDATES, seed: int = 7) ->
     return table
 
 
+def quality_scores(texts: list[str], table: np.ndarray) -> np.ndarray:
+    """The chance that each text is of class 1; empty texts get the bias alone."""
+    sums = [np.zeros(0)]
+    for chunk in chunked(texts):
+        text, buckets = _features(chunk)
+        found = np.bincount(text, minlength=len(chunk))
+        sums.append(np.bincount(text, table[buckets], len(chunk)) / np.maximum(found, 1))
+    return 1 / (1 + np.exp(-np.clip(np.concatenate(sums) + table[-1], -500, 500)))
+
+
 def score_quality(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """(doc_id, score): the chance that a text is of class 1. Null and empty texts get the bias alone."""
+    """(doc_id, score) of every document; null texts count as empty, repeated rows are scored each."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            sums = []
-            for chunk in chunked(texts):
-                text, buckets = _features(chunk)
-                found = np.bincount(text, minlength=len(chunk))
-                sums.append(np.bincount(text, table[buckets], len(chunk)) / np.maximum(found, 1))
-            logits = np.concatenate([*sums, np.zeros(0)]) + table[-1]
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": 1 / (1 + np.exp(-np.clip(logits, -500, 500)))})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "score": quality_scores([t or "" for t in batch["text"]], table)})
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, score double")
 
