@@ -74,8 +74,17 @@ def _prefix(own: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     return own[order[: min(n, size)]]
 
 
-def _signed(docs: DataFrame, levels: np.ndarray, percent: int, with_prefix: bool) -> DataFrame:
-    schema = "doc_id long, n long, prefix array<long>" if with_prefix else "doc_id long, n long, set_a long, set_b long, start long"
+def _prefix_size(percent: int) -> Column:
+    return F.least("n", F.expr(f"n - ceil({percent} * n / 100) + greatest(1, n div {EXTRA})"))
+
+
+def _group(first: np.ndarray, n: int) -> int:
+    """One number for all sets of a size that begin alike."""
+    return int((mix(np.array([n])) + mix(first).sum(dtype=np.uint64)).view(np.int64)[0])
+
+
+def _signed(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+    """(doc_id, n, set_a, set_b, group): a set's size, 128 bits that tell sets apart, and its group."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -83,17 +92,67 @@ def _signed(docs: DataFrame, levels: np.ndarray, percent: int, with_prefix: bool
             for rows in row_runs(texts):
                 found = []
                 for own in _sets(texts[rows]):
-                    first = _prefix(own, levels, percent)
-                    if with_prefix:
-                        found.append((len(own), first.view(np.int64)))
-                    else:
-                        marks = [mix(own).sum(dtype=np.uint64), mix(own + np.uint64(1)).sum(dtype=np.uint64), mix(first).sum(dtype=np.uint64)]
-                        found.append((len(own), *np.array(marks, np.uint64).view(np.int64).tolist()))
-                frame = pd.DataFrame(found, columns=[c.split()[0] for c in schema.split(", ")[1:]])
+                    marks = np.array([mix(own).sum(dtype=np.uint64), mix(own + np.uint64(1)).sum(dtype=np.uint64)]).view(np.int64)
+                    found.append((len(own), *marks.tolist(), _group(_prefix(own, levels, percent), len(own))))
+                frame = pd.DataFrame(found, columns=["n", "set_a", "set_b", "group"])
                 frame.insert(0, "doc_id", batch["doc_id"].iloc[rows].to_numpy())
                 yield frame
 
-    return docs.mapInPandas(run, schema)
+    return docs.mapInPandas(run, "doc_id long, n long, set_a long, set_b long, group long")
+
+
+def _shared_postings(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+    """(shingle, group, n) for the first shingles that at least two groups have.
+
+    Most shingles occur once, so they travel packed: 32 bits each, in one block per batch
+    and part of the hash range. With as many parts as the table has partitions, chance
+    equals within a part stay rare at any size; they only cost a comparison later.
+    """
+    parts = max(8, docs.rdd.getNumPartitions())
+
+    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sent: set[int] = set()  # of copies within a task one is enough
+        for batch in batches:
+            texts = [t or "" for t in batch["text"]]
+            for rows in row_runs(texts):
+                groups, sizes, firsts = [], [], []
+                for own in _sets(texts[rows]):
+                    first = _prefix(own, levels, percent)
+                    group = _group(first, len(own))
+                    if len(own) and group not in sent:
+                        sent.add(group)
+                        groups.append(group)
+                        sizes.append(len(own))
+                        firsts.append(first)
+                if not groups:
+                    continue
+                shingles = np.concatenate(firsts)
+                place = np.repeat(np.arange(len(groups), dtype=np.uint16 if len(groups) < 2**16 else np.uint32), [len(f) for f in firsts])
+                part = ((shingles >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+                order = np.argsort(part, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                packed = []
+                for k in range(parts):
+                    own = order[cuts[k] : cuts[k + 1]]
+                    there, back = np.unique(place[own], return_inverse=True)
+                    who = np.array(groups, np.int64)[there]
+                    packed.append((k, (shingles[own] & np.uint64(2**32 - 1)).astype("<u4").tobytes(), np.bincount(back, minlength=len(there)).astype("<u4").tobytes(), who.tobytes(), np.array(sizes, "<u4")[there].tobytes()))
+                yield pd.DataFrame(packed, columns=["part", "shingles", "counts", "groups", "sizes"])
+
+    def match(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        shingles, counts, groups, sizes = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("shingles", "<u4"), ("counts", "<u4"), ("groups", "<i8"), ("sizes", "<u4")))
+        place = np.repeat(np.arange(len(counts)), counts)
+        order = np.lexsort((groups[place], shingles))
+        shingles, place = shingles[order], place[order]
+        new = np.ones(len(shingles), bool)
+        new[1:] = (shingles[1:] != shingles[:-1]) | (groups[place[1:]] != groups[place[:-1]])
+        shingles, place = shingles[new], place[new]
+        same = shingles[1:] == shingles[:-1]
+        shared = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(shingles) else np.zeros(0, bool)
+        return pd.DataFrame({"shingle": (int(key[0]) << 32) + shingles[shared].astype(np.int64), "group": groups[place[shared]], "n": sizes[place[shared]].astype(np.int64)})
+
+    packed = docs.select("text").mapInPandas(pack, "part int, shingles binary, counts binary, groups binary, sizes binary")
+    return packed.groupBy("part").applyInPandas(match, "shingle long, group long, n long")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
@@ -140,24 +199,20 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels = frequency_levels(docs)
-    signed = stored(_signed(docs, levels, percent, False))
-    classes = stored(signed.where("n > 0").groupBy("set_a", "set_b", "n", "start").agg(F.min("doc_id").alias("id")))
-    groups = classes.groupBy("start", "n").agg(F.min("id").alias("group"))
-    members = stored(classes.join(groups, ["start", "n"]).select("group", "id", "n"))
-
-    # Filter groups: postings of their first shingles, of which those found once lead nowhere.
-    leaders = members.where("id = group").select(F.col("group").alias("doc_id"))
-    prefixes = stored(_signed(docs, levels, percent, True).join(leaders, "doc_id", "left_semi").dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "group"))
-    postings = prefixes.select("group", F.explode("prefix").alias("shingle"))
-    seen = postings.groupBy("shingle").agg(F.count("*").alias("times"), F.min("group").alias("group"))
-    alone = seen.where("times = 1").groupBy("group").agg(F.count("*").alias("alone"))
-    hopeful = prefixes.join(alone, "group", "left").withColumn("shared", F.col("n") - F.coalesce("alone", F.lit(0))).where(100 * F.col("shared") >= percent * F.col("n"))
-    hopeful = stored(hopeful.select("group", "n", "shared", "prefix"))
-    lists = hopeful.select("group", "n", "shared", F.explode("prefix").alias("shingle"))
-
-    companions = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1").select("group")
-    candidates = members.join(hopeful.select("group").union(companions).distinct(), "group", "left_semi")
-    sets = stored(_shingle_sets(docs.withColumnRenamed("doc_id", "id").join(candidates.select("id"), "id", "left_semi").dropDuplicates(["id"])))
+    signed = stored(_signed(docs, levels, percent))
+    classes = stored(signed.where("n > 0").groupBy("set_a", "set_b", "n", "group").agg(F.min("doc_id").alias("id")))
+    members = classes.select("group", "id", "n")
+    leaders = members.groupBy("group").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
+
+    # Filter groups: those with too few shared shingles among their first have no partner.
+    postings = stored(_shared_postings(docs, levels, percent))
+    shared = F.col("n") - _prefix_size(percent) + F.count("*")
+    hopeful = postings.groupBy("group", "n").agg(shared.alias("shared")).where(100 * F.col("shared") >= percent * F.col("n"))
+    lists = stored(postings.join(hopeful.select("group", "shared"), "group"))
+
+    candidates = lists.select("group").union(leaders.where("size > 1").select("group")).distinct()
+    chosen = members.join(candidates, "group", "left_semi").select("id")
+    sets = stored(_shingle_sets(docs.withColumnRenamed("doc_id", "id").join(chosen, "id", "left_semi").dropDuplicates(["id"])))
 
     # Compare with the fullest group of each list, each group with the one it shares most lists with.
     fullest = F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), (-F.col("group")).alias("order"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b")))
@@ -165,8 +220,9 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     heads = heads.select("shingle", (-F.col("head.order")).alias("head"), "head.n_b", "head.shared_b")
     met = lists.withColumnsRenamed({"n": "n_a", "shared": "shared_a"}).join(heads, "shingle").where((F.col("group") != F.col("head")) & _may_match("a", "b", percent))
     closest = met.groupBy("group", "head").count().groupBy("group").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("head"))
-    stars = members.join(closest, "group").select(F.col("id").alias("left_id"), F.col("head").alias("right_id"))
-    within = members.where("id != group").select(F.col("id").alias("left_id"), F.col("group").alias("right_id"))
+    to_head = closest.join(leaders.select(F.col("group").alias("head"), "leader"), "head")
+    stars = members.join(to_head, "group").select(F.col("id").alias("left_id"), F.col("leader").alias("right_id"))
+    within = members.join(leaders, "group").where("id != leader").select(F.col("id").alias("left_id"), F.col("leader").alias("right_id"))
     links = stored(_verified(stars.union(within).distinct(), sets, percent))
     components = connected(links)
 
@@ -184,7 +240,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     more = stored(_verified(pairs.union(inside).distinct(), sets, percent))
     components = connected(links.union(more))
 
-    keys = ["set_a", "set_b", "n", "start"]
+    keys = ["set_a", "set_b", "n", "group"]
     named = classes.join(components, "id", "left").select(*keys, F.coalesce("component", "id").alias("component"))
     return signed.join(named, keys, "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
 
