@@ -42,7 +42,7 @@ def _sets(texts: list[str]) -> Iterator[np.ndarray]:
 
 
 def frequency_levels(docs: DataFrame) -> np.ndarray:
-    """How often shingles occur, as binary logarithms, in 2**COUNTER_BITS counters that shingles share by hash."""
+    """How often shingles occur, in eighths of a doubling, in 2**COUNTER_BITS counters that shingles share by hash."""
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(1 << COUNTER_BITS, np.uint32)
@@ -57,7 +57,7 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
         total = np.zeros(1 << _SLOT_BITS, np.uint64)
         for counts in rows["counts"]:
             total += np.frombuffer(counts, np.uint32)
-        return pd.DataFrame({"slot": rows["slot"].iloc[:1], "counts": [np.log2(total + 1).astype(np.uint8).tobytes()]})
+        return pd.DataFrame({"slot": rows["slot"].iloc[:1], "counts": [np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8).tobytes()]})
 
     summed = docs.select("text").mapInPandas(count, "slot int, counts binary").groupBy("slot").applyInPandas(add, "slot int, counts binary")
     levels = np.zeros((1 << COUNTER_BITS - _SLOT_BITS, 1 << _SLOT_BITS), np.uint8)
@@ -74,8 +74,8 @@ def _prefix(own: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     return own[order[: min(n, size)]]
 
 
-def _prefix_size(percent: int) -> Column:
-    return F.least("n", F.expr(f"n - ceil({percent} * n / 100) + greatest(1, n div {EXTRA})"))
+def _prefix_size(percent: int, n: str = "n") -> Column:
+    return F.least(n, F.expr(f"{n} - ceil({percent} * {n} / 100) + greatest(1, {n} div {EXTRA})"))
 
 
 def _group(first: np.ndarray, n: int) -> int:
@@ -189,6 +189,16 @@ def _may_match(a: str, b: str, percent: int) -> Column:
     return (100 + percent) * F.least(f"shared_{a}", f"shared_{b}") >= needed
 
 
+def _enough_in_common(percent: int) -> Column:
+    """Whether ``common`` first shingles leave room for sets of n_a and n_b shingles to be similar enough.
+
+    All that two sets share besides lies behind the first shingles of one of them.
+    """
+    behind = F.greatest(F.col("n_a") - _prefix_size(percent, "n_a"), F.col("n_b") - _prefix_size(percent, "n_b"))
+    fewest = F.greatest(F.lit(1), F.floor(F.least("n_a", "n_b") / EXTRA))
+    return (F.col("common") >= fewest) & ((100 + percent) * (F.col("common") + behind) >= percent * (F.col("n_a") + F.col("n_b")))
+
+
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document its set size and component: (doc_id, n_shingles, component_id).
 
@@ -219,7 +229,8 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     heads = lists.groupBy("shingle").agg(fullest.alias("head"), F.count("*").alias("times")).where("times > 1")
     heads = heads.select("shingle", (-F.col("head.order")).alias("head"), "head.n_b", "head.shared_b")
     met = lists.withColumnsRenamed({"n": "n_a", "shared": "shared_a"}).join(heads, "shingle").where((F.col("group") != F.col("head")) & _may_match("a", "b", percent))
-    closest = met.groupBy("group", "head").count().groupBy("group").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("head"))
+    near = met.groupBy("group", "head", "n_a", "n_b").agg(F.count("*").alias("common")).where(_enough_in_common(percent))
+    closest = near.groupBy("group").agg(F.max_by("head", F.struct("common", -F.col("head"))).alias("head"))
     to_head = closest.join(leaders.select(F.col("group").alias("head"), "leader"), "head")
     stars = members.join(to_head, "group").select(F.col("id").alias("left_id"), F.col("leader").alias("right_id"))
     within = members.join(leaders, "group").where("id != leader").select(F.col("id").alias("left_id"), F.col("leader").alias("right_id"))
@@ -233,7 +244,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spots = spots.join(mixed, "shingle", "left_semi")
     a, b = (spots.select("shingle", F.col("group").alias(f"group_{x}"), F.col("component").alias(f"component_{x}"), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"shared_{x}")) for x in "ab")
     across = a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & _may_match("a", "b", percent))
-    often = across.groupBy("group_a", "group_b", "component_a", "component_b").agg(F.count("*").alias("common"), F.min(F.least("n_a", "n_b")).alias("least")).where(F.col("common") >= F.greatest(F.lit(1), F.floor(F.col("least") / EXTRA)))
+    often = across.groupBy("group_a", "group_b", "component_a", "component_b", "n_a", "n_b").agg(F.count("*").alias("common")).where(_enough_in_common(percent))
     left, right = (placed.select(F.col("group").alias(f"group_{x}"), F.col("component").alias(f"component_{x}"), F.col("id").alias(i)) for x, i in (("a", "left_id"), ("b", "right_id")))
     pairs = often.join(left, ["group_a", "component_a"]).join(right, ["group_b", "component_b"]).select("left_id", "right_id")
     inside = placed.alias("a").join(placed.alias("b"), "group").where("a.component < b.component").select(F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"))
