@@ -31,12 +31,12 @@ def prior_baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def input_fingerprint(spark: SparkSession, tables_dir: str, names=("order_products_train", "products")) -> str:
-    """Names the input of a stored model: the folder, and each table's files and row count."""
+    """Names the input of a stored model: the folder, and a hash of each table's file paths, sizes and times."""
     parts = [tables_dir]
     for name in names:
-        df = spark.read.parquet(table_path(tables_dir, name))
-        files = ",".join(sorted(f.rsplit("/", 1)[-1] for f in df.inputFiles()))
-        parts.append(f"{name}:{df.count()}:{files}")
+        files = spark.read.parquet(table_path(tables_dir, name)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+        digest = F.sum(F.xxhash64("file_path", "file_size", "file_modification_time").cast("decimal(38,0)"))
+        parts.append(f"{name}:{files.agg(digest).first()[0]}")
     return "|".join(parts)
 
 

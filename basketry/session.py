@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import SparkSession
@@ -56,6 +57,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def job_dir(spark: SparkSession, job: str, tables_dir: str) -> str:
-    """Store folder of one job over one input folder."""
+    """Store folder of one job over one input folder; folders whose names look alike get their own."""
     slug = re.sub(r"[^A-Za-z0-9._-]+", "_", tables_dir.strip("/")) or "root"
-    return f"{store_root(spark)}/{job}/{slug}"
+    return f"{store_root(spark)}/{job}/{slug}-{hashlib.sha256(tables_dir.encode()).hexdigest()[:12]}"

@@ -23,7 +23,6 @@ from basketry.operators import recommend
 from basketry.operators.customers import request_sessions
 from basketry.schemas import CART_REQUESTS
 
-DEFAULT_LATENESS = "8 hours"
 LATE_AFTER_SECONDS = 600.0
 
 
@@ -35,9 +34,15 @@ def request_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
     return reader.parquet(source_dir)
 
 
-def distinct_requests(stream: DataFrame, lateness: str = DEFAULT_LATENESS) -> DataFrame:
-    """Each request_id once across all batches, with state bounded by the watermark."""
-    return stream.withWatermark("requested_at", lateness).dropDuplicates(["request_id", "requested_at"])
+def distinct_requests(stream: DataFrame, lateness: str | None = None) -> DataFrame:
+    """Each request_id once across all batches, however late it or its copies arrive.
+
+    The ids seen stay in the query's state. Where ``lateness`` bounds how late requests can
+    be, older ids are forgotten, and requests that come later still are dropped.
+    """
+    if lateness:
+        return stream.withWatermark("requested_at", lateness).dropDuplicates(["request_id", "requested_at"])
+    return stream.dropDuplicates(["request_id"])
 
 
 def _start(writer, checkpoint_dir: str, available_now: bool):
@@ -58,7 +63,7 @@ def ingest_requests(
     source_dir: str,
     sink_dir: str,
     checkpoint_dir: str,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -86,7 +91,7 @@ def count_requests_per_hour(
     source_dir: str,
     sink_dir: str,
     checkpoint_dir: str,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -127,7 +132,7 @@ def track_sessions(
     sink_dir: str,
     checkpoint_dir: str,
     gap_seconds: float = 1800.0,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
@@ -170,7 +175,7 @@ def suggest_for_requests(
     sink_dir: str,
     checkpoint_dir: str,
     k: int = 5,
-    lateness: str = DEFAULT_LATENESS,
+    lateness: str | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:

@@ -8,19 +8,7 @@ import tempfile
 import pytest
 
 from basketry.session import build_session
-
-TABLES = [
-    "aisles", "departments", "products", "grocery_orders",
-    "order_products_prior", "order_products_train", "cart_requests",
-]
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
-
+from shop_data import data_root, duck_for
 
 @pytest.fixture(scope="session")
 def spark():
@@ -49,17 +37,6 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-def duck_for(tables_dir: str):
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
 @pytest.fixture(scope="session")
 def duck001(sf001):
     return duck_for(sf001)

@@ -120,3 +120,16 @@ def test_approximations_meet_their_bounds(spark, sf001):
     delays = approx.approx_request_delay_quantiles(t.cart_requests).collect()
     assert [r.q for r in delays] == [0.5, 0.9, 0.99, 0.999, 1.0]
     assert all(a.est_delay_seconds <= b.est_delay_seconds for a, b in zip(delays, delays[1:]))
+
+
+def test_model_input_changes_when_a_table_is_rewritten_in_place(spark, scratch_dir):
+    from basketry.plans.mining import input_fingerprint
+
+    def write(first: int) -> str:
+        for name in ("order_products_train", "products"):
+            pandas_rows = spark.range(first, first + 3).toPandas()
+            os.makedirs(scratch_dir, exist_ok=True)
+            pandas_rows.to_parquet(f"{scratch_dir}/{name}.parquet")
+        return input_fingerprint(spark, scratch_dir)
+
+    assert write(0) != write(1000)

@@ -49,7 +49,7 @@ def brute_rules(itemsets: dict[tuple, int], n: int, min_confidence: float) -> li
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def train_baskets(request, spark):
-    from conftest import data_root
+    from shop_data import data_root
 
     t = ShopTables(spark, f"{data_root()}/{request.param}")
     return mining.build_baskets(t.train, t.products)

@@ -46,7 +46,7 @@ CASES = [
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def dataset(request):
-    from conftest import data_root, duck_for
+    from shop_data import data_root, duck_for
 
     folder = f"{data_root()}/{request.param}"
     return folder, duck_for(folder)

@@ -190,3 +190,19 @@ def test_sessions_split_by_bucket_match_a_plain_scan(spark):
         .collect()
     ]
     assert sorted(got) == sorted(want)
+
+
+def test_requests_ten_hours_late_are_kept_once(spark, scratch_dir):
+    from datetime import datetime, timedelta
+
+    from basketry.schemas import CART_REQUESTS
+    from basketry.streaming.requests import ingest_requests, read_ingested_requests
+
+    noon = datetime(2026, 3, 2, 12)
+    batches = [[(1, noon)], [(2, noon - timedelta(hours=10)), (1, noon)], [(2, noon - timedelta(hours=10))]]
+    for batch in batches:
+        values = {"user_id": 1, "cart_text": "Banana"}
+        rows = [tuple({**values, "request_id": i, "requested_at": at, "received_at": noon}[f.name] for f in CART_REQUESTS.fields) for i, at in batch]
+        spark.createDataFrame(rows, CART_REQUESTS).coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in")
+        ingest_requests(spark, f"{scratch_dir}/in", f"{scratch_dir}/out", f"{scratch_dir}/checkpoint").awaitTermination()
+    assert sorted(r.request_id for r in read_ingested_requests(spark, f"{scratch_dir}/out").collect()) == [1, 2]
