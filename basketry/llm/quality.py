@@ -61,7 +61,8 @@ def train_quality(labelled: DataFrame, updates: int = UPDATES, seed: int = 7) ->
     vectors = chance.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer, bias = chance.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
     of_class = [np.flatnonzero(bags["label"] == k) for k in (0, 1)]
-    buckets, weights = bags["buckets"].tolist(), bags["weights"].tolist()
+    buckets = [np.asarray(b, np.int64) for b in bags["buckets"]]
+    weights = [np.asarray(w, np.float32) for w in bags["weights"]]
     for step in range(updates):
         label = step % 2  # both classes count alike, however rare one is
         i = chance.choice(of_class[label])
