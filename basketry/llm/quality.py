@@ -43,7 +43,7 @@ def _bags(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text, label in zip(batch["text"], batch["label"], strict=True):
             buckets, counts = np.unique(_features([text or ""])[1], return_counts=True)
-            rows.append((label, buckets.astype(np.int32), (counts / max(1, counts.sum())).astype(np.float32)))
+            rows.append((label, buckets.astype(np.int32).tobytes(), (counts / max(1, counts.sum())).astype(np.float32).tobytes()))
         yield pd.DataFrame(rows, columns=["label", "buckets", "weights"])
 
 
@@ -53,7 +53,7 @@ def train_quality(labelled: DataFrame, updates: int = UPDATES, seed: int = 7) ->
     The last entry is the bias. The scores are means of these entries, because the
     softmax layer is linear in the mean vector. Without rows of both labels all are 0.
     """
-    bags = labelled.select("text", F.col("label").cast("int").alias("label")).mapInPandas(_bags, "label int, buckets array<int>, weights array<float>").toPandas()
+    bags = labelled.select("text", F.col("label").cast("int").alias("label")).mapInPandas(_bags, "label int, buckets binary, weights binary").toPandas()
     table = np.zeros(BUCKETS + 1, np.float32)
     if bags["label"].nunique() < 2:
         return table
@@ -61,8 +61,8 @@ def train_quality(labelled: DataFrame, updates: int = UPDATES, seed: int = 7) ->
     vectors = chance.uniform(-1 / DIMENSIONS, 1 / DIMENSIONS, (BUCKETS, DIMENSIONS)).astype(np.float32)
     layer, bias = chance.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, 2)).astype(np.float32), np.zeros(2, np.float32)
     of_class = [np.flatnonzero(bags["label"] == k) for k in (0, 1)]
-    buckets = [np.asarray(b, np.int64) for b in bags["buckets"]]
-    weights = [np.asarray(w, np.float32) for w in bags["weights"]]
+    buckets = [np.frombuffer(b, np.int32) for b in bags["buckets"]]
+    weights = [np.frombuffer(w, np.float32) for w in bags["weights"]]
     for step in range(updates):
         label = step % 2  # both classes count alike, however rare one is
         i = chance.choice(of_class[label])
