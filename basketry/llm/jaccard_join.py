@@ -9,7 +9,10 @@ in one order for all sets. So:
    too few of whose first shingles occur in another group have no partner at all.
 3. In each list of groups with a common shingle all are compared with the list's fullest
    group. That links large groups of near copies by as many comparisons as members.
-4. In lists that still hold several components all pairs across components are compared.
+4. In short lists that still hold several components all pairs across components are compared.
+5. In long ones each member is split by what it shares with the list's head. Of two similar
+   sets that are not both similar to the head, neither is in reach of the other unless they
+   also share shingles that the head lacks, so only those are joined on (see _beyond_heads).
 
 Candidates are expanded to the groups' members and their exact similarity decides.
 """
@@ -33,6 +36,8 @@ COUNTER_BITS = 20
 _SLOT_BITS = 14
 #: A prefix holds one more in so many shingles than the smallest that misses no partner.
 EXTRA = 16
+#: Lists of more groups than this are joined by what their members have beyond the list's head.
+LONG_LIST = 32
 
 
 def _sets(texts: list[str]) -> Iterator[np.ndarray]:
@@ -199,6 +204,54 @@ def _enough_in_common(percent: int) -> Column:
     return (F.col("common") >= fewest) & ((100 + percent) * (F.col("common") + behind) >= percent * (F.col("n_a") + F.col("n_b")))
 
 
+def _beyond_heads(met: DataFrame, sets: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
+    """Similar pairs (left_id, right_id) among sets that were met at one head, and some that only may be similar.
+
+    ``met`` has (id, n, component, head). Let sets a and b meet at head h. What they share
+    lies in h, at most min(|a & h|, |b & h|) shingles, or beyond it. Being similar takes a
+    known number of common shingles, so what h does not give must be shared beyond h. Near
+    copies of one text hardly share their edits, which keeps these lists short where the
+    text's own shingles would bring all copies together. If h alone can give enough and a is
+    not similar to h, then b is smaller than h; such pairs are joined by head and size.
+    """
+    reach = 100 + percent
+
+    @F.pandas_udf("common long, beyond array<long>")
+    def split(own: pd.Series, head: pd.Series, fewest: pd.Series) -> pd.DataFrame:
+        commons, beyond = [], []
+        for a, h, least in zip(own, head, fewest, strict=True):
+            a, h = np.frombuffer(a, np.uint64), np.frombuffer(h, np.uint64)
+            inside = np.isin(a, h, assume_unique=True)
+            common, rest = int(inside.sum()), a[~inside]
+            needed = max(1, -(-percent * (len(a) + int(least)) // reach) - common)
+            order = np.lexsort((rest, levels[(rest >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)]))
+            commons.append(common)
+            beyond.append(rest[order[: max(0, len(rest) - needed + 1)]].view(np.int64))
+        return pd.DataFrame({"common": commons, "beyond": beyond})
+
+    smallest = met.groupBy("head").agg(F.min("n").alias("smallest"))
+    fewest = F.greatest("smallest", F.ceil(percent * F.col("n") / 100)).alias("fewest")
+    own = sets.select("id", F.col("hashes").alias("own_set"))
+    heads = sets.select(F.col("id").alias("head"), F.col("hashes").alias("head_set"), (F.length("hashes") / 8).cast("long").alias("n_head"))
+    both = met.join(smallest, "head").select("*", fewest).join(own, "id").join(heads, "head")
+    both = both.withColumn("found", split("own_set", "head_set", "fewest"))
+    linked = reach * F.col("found.common") >= percent * (F.col("n") + F.col("n_head"))
+    both = stored(both.select("head", "id", "n", "n_head", "component", "fewest", "found.common", "found.beyond", linked.alias("linked")))
+
+    def side(rows: DataFrame, x: str) -> DataFrame:
+        return rows.withColumnsRenamed({c: f"{c}_{x}" for c in ("id", "n", "component", "common", "linked")})
+
+    new = (F.col("component_a") != F.col("component_b")) & (F.col("linked_b") | (F.col("id_a") < F.col("id_b")))
+    spread = both.select("head", "id", "component", "linked", F.explode("beyond").alias("shingle"))
+    edits = side(spread.where("not linked"), "a").join(side(spread, "b"), ["head", "shingle"]).where(new)
+    slack = both.where(reach * F.col("common") >= percent * (F.col("n") + F.col("fewest"))).drop("beyond", "fewest")
+    enough = reach * F.least("common_a", "common_b") >= percent * (F.col("n_a") + F.col("n_b"))
+    within = side(slack.where("not linked").drop("n_head"), "a").join(side(slack.where("n < n_head or not linked"), "b"), "head")
+    within = within.where((F.col("component_a") != F.col("component_b")) & enough)
+    to_heads = both.where("linked and id != head").select(F.col("id").alias("left_id"), F.col("head").alias("right_id"))
+    return to_heads.union(edits.select("id_a", "id_b")).union(within.select("id_a", "id_b"))
+
+
 def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Per document its set size and component: (doc_id, n_shingles, component_id).
 
@@ -240,15 +293,22 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     # What is left: pairs across components, in lists and in groups.
     placed = stored(members.join(components, "id", "left").select("group", "id", "n", F.coalesce("component", "id").alias("component")))
     spots = lists.join(placed.select("group", "component").distinct(), "group")
-    mixed = spots.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    spots = spots.join(mixed, "shingle", "left_semi")
+    mixed = spots.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("length")).where("low < high")
+    long = F.col("length") > LONG_LIST
+    at_heads = lists.join(mixed.where(long), "shingle").join(heads.select("shingle", "head"), "shingle").select("group", "head").distinct()
+    crowded = leaders.where(F.col("size") > LONG_LIST).select("group")
+    at_heads = at_heads.union(crowded.select("group", F.col("group").alias("head"))).distinct()
+    at_heads = at_heads.join(leaders.select(F.col("group").alias("head"), "leader"), "head").select("group", F.col("leader").alias("head"))
+    beyond = _beyond_heads(placed.join(at_heads, "group").select("id", "n", "component", "head"), sets, levels, percent)
+    spots = spots.join(mixed.where(~long), "shingle", "left_semi")
     a, b = (spots.select("shingle", F.col("group").alias(f"group_{x}"), F.col("component").alias(f"component_{x}"), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"shared_{x}")) for x in "ab")
     across = a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & _may_match("a", "b", percent))
     often = across.groupBy("group_a", "group_b", "component_a", "component_b", "n_a", "n_b").agg(F.count("*").alias("common")).where(_enough_in_common(percent))
     left, right = (placed.select(F.col("group").alias(f"group_{x}"), F.col("component").alias(f"component_{x}"), F.col("id").alias(i)) for x, i in (("a", "left_id"), ("b", "right_id")))
     pairs = often.join(left, ["group_a", "component_a"]).join(right, ["group_b", "component_b"]).select("left_id", "right_id")
-    inside = placed.alias("a").join(placed.alias("b"), "group").where("a.component < b.component").select(F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"))
-    more = stored(_verified(pairs.union(inside).distinct(), sets, percent))
+    few = placed.join(crowded, "group", "left_anti")
+    inside = few.alias("a").join(few.alias("b"), "group").where("a.component < b.component").select(F.col("a.id").alias("left_id"), F.col("b.id").alias("right_id"))
+    more = stored(_verified(pairs.union(inside).union(beyond).distinct(), sets, percent))
     components = connected(links.union(more))
 
     keys = ["set_a", "set_b", "n", "group"]
