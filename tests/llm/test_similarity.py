@@ -34,17 +34,38 @@ def texts():
     return out
 
 
-def test_components_equal_brute_force(spark, texts):
-    docs = spark.createDataFrame([(i * 3, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, group int")
+def groups_by_brute_force(texts: list) -> dict:
     sets = [shingles(t) for t in texts]
+    links = [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets[:i]) if a and b and 100 * len(a & b) >= 75 * len(a | b)]
     component = list(range(len(texts)))
     for _ in texts:
-        for i, a in enumerate(sets):
-            for j, b in enumerate(sets[:i]):
-                if a and b and 100 * len(a & b) >= 75 * len(a | b):
-                    component[i] = component[j] = min(component[i], component[j])
+        for i, j in links:
+            component[i] = component[j] = min(component[i], component[j])
+    return {i * 3: (len(s), component[i] * 3) for i, s in enumerate(sets)}
+
+
+def test_components_equal_brute_force(spark, texts):
+    docs = spark.createDataFrame([(i * 3, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, group int")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs).collect()}
+    assert got == groups_by_brute_force(texts)
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_large_family_equals_brute_force(spark, seed):
+    """Invented near copies of one text, many at the edge of the threshold; some share edits, some are cut short."""
+    chance = random.Random(seed)
+    base = [f"w{i}" for i in range(100)]
+    edits = [(chance.randrange(100), f"x{i}") for i in range(25)]
+    texts = []
+    for k in range(150):
+        copy = list(base)
+        for _ in range(chance.randint(1, 6)):
+            at, word = chance.choice(edits) if k % 3 else (chance.randrange(100), f"y{chance.random()}")
+            copy[at] = word
+        texts.append(" ".join(copy[: chance.choice([100, 100, 95, 80])]))
+    docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs).collect()}
-    assert got == {i * 3: (len(s), component[i] * 3) for i, s in enumerate(sets)}
+    assert got == groups_by_brute_force(texts)
 
 
 def test_no_documents(spark):
