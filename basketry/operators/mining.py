@@ -19,6 +19,7 @@ item sits in at least ``min_support * N`` baskets, so there are at most
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
@@ -207,13 +208,11 @@ def rules_inside_carts(
 
     Antecedents grow level by level inside each cart: a frequent set is
     extended by a frequent name of the same cart that sorts after its last
-    name, and the new sets are counted with the pivot containment join. Each
-    level is checkpointed, and the levels end at the largest cart. The
-    consequents of every frequent antecedent are then counted from the
-    baskets that hold it. Measures are those of ``association_rules``.
+    name, and the orders that hold a set are those among the shorter set's
+    holders that also hold the name. Each level is checkpointed, and the levels
+    end at the largest cart. The consequents of every frequent antecedent are
+    then counted from the baskets that hold it. Measures are those of ``association_rules``.
     """
-    from basketry.operators.containment import sets_containing
-
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be in (0, 1], got {min_support}")
     if not 0 <= min_confidence <= 1:
@@ -246,9 +245,14 @@ def rules_inside_carts(
         .join(singles.select("item"), "item")
         .checkpoint(eager=True)
     )
+    basket_items = (
+        baskets.select("order_id", F.explode("items").alias("item"))
+        .join(singles.select("item"), "item")
+        .checkpoint(eager=True)
+    )
     level = cart_items.select("cart_id", F.array("item").alias("x"))
-    in_carts = singles.join(cart_items.select("item").distinct(), "item", "left_semi")
-    found = [in_carts.select(F.array("item").alias("x"), F.col("freq").alias("f_x"))]
+    holders = basket_items.join(cart_items.select("item").distinct(), "item", "left_semi").select(F.array("item").alias("x"), "order_id")
+    all_holders = [holders]
     total = 0
     while True:
         grown = (
@@ -256,14 +260,15 @@ def rules_inside_carts(
             .where(F.col("item") > F.element_at("x", -1))
             .select("cart_id", F.concat("x", F.array("item")).alias("x"))
         )
-        counted = (
-            sets_containing(baskets, "order_id", grown.select("x").distinct(), "x")
-            .groupBy("x")
-            .agg(F.count(F.lit(1)).alias("f_x"))
-            .where(F.col("f_x") >= bound)
+        held = (
+            holders.join(basket_items, "order_id")
+            .where(F.col("item") > F.element_at("x", -1))
+            .select(F.concat("x", F.array("item")).alias("x"), "order_id")
+            .join(grown.select("x").distinct(), "x", "left_semi")
             .checkpoint(eager=True)
         )
-        added = counted.count()
+        frequent = held.groupBy("x").agg(F.count(F.lit(1)).alias("_f")).where(F.col("_f") >= bound).select("x").checkpoint(eager=True)
+        added = frequent.count()
         if added == 0:
             break
         total += added
@@ -271,14 +276,13 @@ def rules_inside_carts(
             raise ItemsetExplosion(
                 f"more than max_itemsets={max_itemsets} frequent antecedents inside the carts at min_support={min_support}"
             )
-        found.append(counted)
-        level = grown.join(counted.select("x"), "x").select("cart_id", "x").checkpoint(eager=True)
-    antecedents = found[0]
-    for part in found[1:]:
-        antecedents = antecedents.unionByName(part)
-    holders = sets_containing(baskets, "order_id", antecedents.select("x"), "x")
+        holders = held if bound == 1 else held.join(frequent, "x", "left_semi")
+        all_holders.append(holders)
+        level = grown.join(frequent, "x", "left_semi").select("cart_id", "x").checkpoint(eager=True)
+    holders = reduce(DataFrame.unionByName, all_holders)
+    antecedents = holders.groupBy("x").agg(F.count(F.lit(1)).alias("f_x"))
     unions = (
-        holders.select("x", F.explode("items").alias("_y"))
+        holders.join(basket_items.withColumnRenamed("item", "_y"), "order_id")
         .where(~F.array_contains(F.col("x"), F.col("_y")))
         .groupBy("x", "_y")
         .agg(F.count(F.lit(1)).alias("_f_union"))

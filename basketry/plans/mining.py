@@ -94,6 +94,41 @@ def association_rules_all_orders(
     return mining.association_rules(all_order_baskets(spark, tables_dir), min_support, min_confidence)
 
 
+def frequent_itemsets_all_orders(spark: SparkSession, tables_dir: str, min_support: float = DEFAULT_MIN_SUPPORT) -> DataFrame:
+    """Name sets held by enough baskets of all orders."""
+    return mining.frequent_itemsets(all_order_baskets(spark, tables_dir), min_support)
+
+
+def stored_rules_all_orders(
+    spark: SparkSession,
+    tables_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+    refresh: bool = False,
+    store_dir: str | None = None,
+) -> DataFrame:
+    """The rules of all orders from a stored model, fitted and stored only when absent or stale."""
+    path = store_dir or job_dir(spark, "rule_model_all_orders", tables_dir)
+    source = input_fingerprint(spark, tables_dir, ("order_products_prior", "order_products_train", "products"))
+    return fit_or_load_rules(all_order_baskets(spark, tables_dir), path, min_support, min_confidence, refresh, source=source)
+
+
+def rule_size_summary_all_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rule counts and measure ranges per antecedent size, for the rules of all orders."""
+    return mining.rule_size_summary(stored_rules_all_orders(spark, tables_dir))
+
+
+def rules_with_aisles_all_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rules of all orders with the aisles that shelve each consequent name."""
+    t = ShopTables(spark, tables_dir)
+    return mining.rules_with_aisles(stored_rules_all_orders(spark, tables_dir), t.products, t.aisles)
+
+
+def prior_rules_in_train_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often rules mined from the prior baskets hold in the later train baskets."""
+    return mining.holdout_check(mining.association_rules(prior_baskets(spark, tables_dir)), train_baskets(spark, tables_dir))
+
+
 def rules_per_department(
     spark: SparkSession,
     tables_dir: str,

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.operators import mining
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
 from basketry.schemas import ORDER_LINES
+from basketry.sources.snapshots import VersionedTable
 
 
 def line_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,38 +64,37 @@ def read_product_sales(spark: SparkSession, sink_dir: str) -> DataFrame:
     return _latest_batch(spark, sink_dir).select("product_name", F.col("sales").cast("long").alias("sales"))
 
 
-def refresh_rules(
+def collect_lines(
     spark: SparkSession,
     source_dir: str,
-    products: DataFrame,
-    state_dir: str,
-    rules_dir: str,
+    lines_dir: str,
     checkpoint_dir: str,
-    min_support: float = DEFAULT_MIN_SUPPORT,
-    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Keep association rules current while train lines arrive.
+    """Add arriving order lines to a stored table, one ``batch=<id>`` folder each, so that a replay replaces itself."""
 
-    Every batch's lines are added to a stored line state (``batch=<id>``, so a
-    replay replaces itself); baskets are rebuilt from the whole state, since
-    one order's lines may arrive in different batches, and the rules mined
-    from them replace the stored rule table.
-    """
-    lines = line_stream(spark, source_dir, max_files_per_trigger)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{lines_dir}/batch={batch_id}")
 
-    def refresh(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{state_dir}/batch={batch_id}")
-        seen = spark.read.schema(ORDER_LINES).parquet(state_dir)
-        baskets = mining.build_baskets(seen, products)
-        rules = mining.association_rules(baskets, min_support, min_confidence)
-        rules.write.mode("overwrite").parquet(f"{rules_dir}/batch={batch_id}")
+    return _start(line_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(keep), checkpoint_dir, available_now)
 
-    writer = lines.writeStream.foreachBatch(refresh)
-    return _start(writer, checkpoint_dir, available_now)
 
+def refresh_rules(
+    spark: SparkSession,
+    lines_dir: str,
+    products: DataFrame,
+    rules_dir: str,
+    min_support: float = DEFAULT_MIN_SUPPORT,
+    min_confidence: float = DEFAULT_MIN_CONFIDENCE,
+) -> DataFrame:
+    """Replace the stored rule table by the rules of all lines that ``collect_lines`` has kept so far.
 
-def read_rules(spark: SparkSession, rules_dir: str) -> DataFrame:
-    """The latest rule table written by ``refresh_rules``."""
-    return _latest_batch(spark, rules_dir)
+    Run it after the stream or on a schedule beside it. Baskets are built from all
+    lines, since one order's lines may arrive in different batches. Few first baskets
+    never reach the miner on their own, and a table without rules replaces an older one.
+    """
+    baskets = mining.build_baskets(spark.read.schema(ORDER_LINES).parquet(lines_dir), products)
+    table = VersionedTable(spark, rules_dir)
+    table.write(mining.association_rules(baskets, min_support, min_confidence))
+    return table.read()

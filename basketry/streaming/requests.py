@@ -14,6 +14,8 @@ to it; together with the checkpoint this gives exactly-once results. The
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,6 +24,7 @@ from basketry.functions.columns import parse_item_list, seconds_between
 from basketry.operators import recommend
 from basketry.operators.customers import request_sessions
 from basketry.schemas import CART_REQUESTS
+from basketry.session import ensure_checkpoint_dir
 
 LATE_AFTER_SECONDS = 600.0
 
@@ -171,7 +174,7 @@ def read_sessions(spark: SparkSession, sink_dir: str) -> DataFrame:
 def suggest_for_requests(
     spark: SparkSession,
     source_dir: str,
-    rules: DataFrame,
+    rules: DataFrame | Callable[[DataFrame], DataFrame],
     sink_dir: str,
     checkpoint_dir: str,
     k: int = 5,
@@ -179,12 +182,23 @@ def suggest_for_requests(
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Suggestions for each distinct request as it arrives, from a fixed rule table."""
+    """Suggestions for each distinct request as it arrives.
+
+    ``rules`` is a fixed rule table, or a function that returns the rules that
+    a batch's carts (``cart_id``, ``items``) can match.
+    """
     clean = distinct_requests(request_stream(spark, source_dir, max_files_per_trigger), lateness)
 
     def suggest(batch: DataFrame) -> DataFrame:
         carts = batch.select(F.col("request_id").alias("cart_id"), parse_item_list(F.col("cart_text")).alias("items"))
-        return recommend.recommend_products(carts, rules, k).select(F.col("cart_id").alias("request_id"), "suggestion")
+        if isinstance(rules, DataFrame):
+            usable = rules
+        else:
+            # Mining for the carts reads them several times; the batch must run once.
+            ensure_checkpoint_dir(spark)
+            carts = carts.checkpoint(eager=True)
+            usable = rules(carts)
+        return recommend.recommend_products(carts, usable, k).select(F.col("cart_id").alias("request_id"), "suggestion")
 
     writer = clean.writeStream.foreachBatch(_batch_writer(sink_dir, suggest))
     return _start(writer, checkpoint_dir, available_now)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import glob
 import os
 import time
@@ -9,7 +10,8 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from basketry.operators import customers, mining, quality, sales
+from basketry.operators import customers, mining, quality, recommend, sales
+from basketry.schemas import CART_REQUESTS
 from basketry.sources.tables import ShopTables
 from basketry.streaming import lines as line_jobs
 from basketry.streaming import requests as req_jobs
@@ -146,14 +148,29 @@ def test_rules_refresh_stream_matches_batch_rules(spark, scratch_dir):
     source = os.path.join(scratch_dir, "landing")
     # Cut by line position so order 2's and order 3's lines land in different files.
     files = land(train, "add_to_cart_order", source, 3)
-    state, out, ckpt = (os.path.join(scratch_dir, x) for x in ("state", "rules", "ckpt"))
-    run = lambda: line_jobs.refresh_rules(spark, source, products, state, out, ckpt, 0.5, 0.4, max_files_per_trigger=1)
+    kept, out, ckpt = (os.path.join(scratch_dir, x) for x in ("lines", "rules", "ckpt"))
+    run = lambda: line_jobs.collect_lines(spark, source, kept, ckpt, max_files_per_trigger=1).awaitTermination()
     release(files[:1], source, 0)
-    run().awaitTermination()
+    run()
+    line_jobs.refresh_rules(spark, kept, products, out, 0.5, 0.4)
     release(files[1:], source, 1)
-    run().awaitTermination()
+    run()
     want = mining.association_rules(mining.build_baskets(train, products), 0.5, 0.4)
-    assert_same_rows(line_jobs.read_rules(spark, out).collect(), want.collect())
+    assert_same_rows(line_jobs.refresh_rules(spark, kept, products, out, 0.5, 0.4).collect(), want.collect())
+    assert line_jobs.refresh_rules(spark, kept, products, out, 1.0, 1.0).count() == 0
+
+
+def test_suggestion_stream_mines_rules_for_each_batch(spark, scratch_dir):
+    rows = [(1, "A"), (2, "A,B"), (3, "D")]
+    t0 = datetime.datetime(2026, 3, 2, tzinfo=datetime.timezone.utc)
+    requests = spark.createDataFrame([(i, 1, t0, t0, text) for i, text in rows], CART_REQUESTS)
+    source, sink, ckpt = (os.path.join(scratch_dir, x) for x in ("in", "out", "ckpt"))
+    requests.write.parquet(source)
+    rules = letter_rules(spark)
+    req_jobs.suggest_for_requests(spark, source, lambda carts: rules, sink, ckpt).awaitTermination()
+    carts = spark.createDataFrame([(i, text.split(",")) for i, text in rows], "cart_id long, items array<string>")
+    want = recommend.recommend_products(carts, rules, 5)
+    assert_same_rows(req_jobs.read_suggestions(spark, sink).collect(), want.select("cart_id", "suggestion").collect())
 
 
 def test_sessions_split_by_bucket_match_a_plain_scan(spark):
