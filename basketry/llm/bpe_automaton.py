@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm.tables import read_table
 from basketry.llm.token_counts import tokenizer_file
-from basketry.llm.words import PieceMemo, encoded, normalise_lower, row_runs, special_splitter
+from basketry.llm.words import PieceMemo, encoded, normalise_lower, special_splitter, text_runs
 
 MAX_ARCS = 2_000_000
 
@@ -145,9 +145,8 @@ def encode_and_decode(docs: DataFrame, definition: str) -> DataFrame:
         automaton, memo = _encoder(definition)
         label = automaton.labels.__getitem__
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for rows in row_runs(texts):
-                ids, sizes = encoded(memo, texts[rows])
+            for rows, texts in text_runs(batch.column("text")):
+                ids, sizes = encoded(memo, texts)
                 own = np.split(ids, np.cumsum(sizes)[:-1])
                 columns = [batch.column("doc_id")[rows], pa.array(sizes, pa.int64()), pa.array([x.tobytes() for x in own], pa.binary()), pa.array([" ".join(map(label, x.tolist())) for x in own], pa.string())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_tokens", "ids", "decoded"])

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from basketry.llm.tables import read_table, stored
 from basketry.llm.token_counts import tokenizer_file
-from basketry.llm.words import PieceMemo, encoded, row_runs, special_splitter
+from basketry.llm.words import PieceMemo, encoded, special_splitter, text_runs
 
 SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
@@ -54,9 +54,8 @@ def token_pieces(docs: DataFrame, definition: str, capacity: int = SEQUENCE_TOKE
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _encoder(definition)
         for batch in batches:
-            texts = [t or "" for t in batch.column("text").to_pylist()]
-            for rows in row_runs(texts):
-                ids, sizes = encoded(memo, texts[rows])
+            for rows, texts in text_runs(batch.column("text")):
+                ids, sizes = encoded(memo, texts)
                 ends = np.cumsum(sizes)
                 ids = np.insert(ids, ends, end_id).astype("<u4")
                 sizes, begins = sizes + 1, ends - sizes + np.arange(len(sizes))

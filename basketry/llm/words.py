@@ -15,14 +15,17 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 
 LETTER, NUMBER, OTHER, SPACE, END, SPECIAL = range(6)
 # Code points with Unicode's White_Space property.
 WHITE_SPACE = [*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 500_000
 MEMO_PIECES = 600_000
 _SAFE = re.compile(r"(?<=\S) (?=\S)")
 _STEP = 0x9E3779B97F4A7C15 | 1
+_KEPT_POWERS = 1 << 19
 
 
 @lru_cache(1)
@@ -46,8 +49,7 @@ def _char_values() -> np.ndarray:
     return mix(np.arange(1, 0x110001, dtype=np.uint64) * np.uint64(_STEP))
 
 
-@lru_cache(2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def _new_powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     base = 0xD1342543DE82EF95
     out = []
@@ -58,9 +60,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[0], out[1]
 
 
+@lru_cache(1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    return _new_powers(_KEPT_POWERS)
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hashes of the spans [start, end) of a value sequence; equal spans get equal hashes."""
-    up, down = _powers(1 << max(20, int(len(values)).bit_length()))
+    # Longer tables, for the few texts that need them, don't stay in memory.
+    up, down = _powers() if len(values) < _KEPT_POWERS else _new_powers(len(values) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[: len(values)], dtype=np.uint64)])
     return mix((total[ends] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64) * np.uint64(_STEP))
 
@@ -219,7 +227,7 @@ def normalise_lower(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
-def row_runs(texts: list[str], limit: int = 4 * CHUNK_CHARS) -> Iterator[slice]:
+def row_runs(texts: list[str], limit: int = CHUNK_CHARS) -> Iterator[slice]:
     """Slices of rows whose texts together have about ``limit`` characters."""
     at = 0
     for chunk in chunked(texts, limit):
@@ -227,6 +235,15 @@ def row_runs(texts: list[str], limit: int = 4 * CHUNK_CHARS) -> Iterator[slice]:
         at += len(chunk)
 
 
+def text_runs(column: pa.Array, limit: int = CHUNK_CHARS) -> Iterator[tuple[slice, list[str]]]:
+    """As ``row_runs``, with each slice's texts, so that few of a batch are Python strings at a time; null texts are empty."""
+    run = np.cumsum(pc.fill_null(pc.utf8_length(column), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // limit
+    bounds = [0, *(np.flatnonzero(np.diff(run)) + 1).tolist(), len(column)]
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        if b > a:
+            yield slice(a, b), [t or "" for t in column[a:b].to_pylist()]
+
+
 def encoded(memo: PieceMemo, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """(ids of all texts in a row, number of ids of each text)."""
     parts, per_text = safe_parts(texts)
