@@ -31,10 +31,6 @@ from basketry.session import ensure_checkpoint_dir
 
 DEFAULT_MIN_SUPPORT = 0.001
 DEFAULT_MIN_CONFIDENCE = 0.4
-# Refuse to mine when the output is provably larger than this many itemsets.
-DEFAULT_MAX_ITEMSETS = 20_000_000
-# Refuse to mine the rules inside carts past this many frequent antecedents.
-DEFAULT_MAX_ANTECEDENTS = 1_000_000
 # Baskets with more names than this have their name pairs generated block by
 # block across tasks (see basket_pairs).
 PAIR_BLOCK = 512
@@ -93,12 +89,6 @@ def _guard(n_baskets: int, largest: int, min_support: float, max_itemsets: int |
         )
 
 
-def whole_family_exceeds(baskets: DataFrame, min_support: float, limit: int) -> bool:
-    """True when one basket is frequent and the largest basket alone has more than ``limit`` subsets."""
-    n, largest = _basket_stats(baskets)
-    return min_count(min_support, n) <= 1 and (largest >= 63 or (1 << largest) - 1 > limit)
-
-
 def _fit_itemsets(baskets: DataFrame, min_support: float, num_partitions: int | None) -> DataFrame:
     # Conditional FP-trees are spread over this many tasks; the basket input may
     # have been coalesced by adaptive execution, so use the cluster's parallelism.
@@ -112,12 +102,14 @@ def frequent_itemsets_with_n(
     baskets: DataFrame,
     min_support: float = DEFAULT_MIN_SUPPORT,
     num_partitions: int | None = None,
-    max_itemsets: int | None = DEFAULT_MAX_ITEMSETS,
+    max_itemsets: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Frequent itemsets (``items`` sorted, ``freq``) and the basket count ``N``.
 
     The itemsets are checkpointed to the shared checkpoint folder: they are
-    read several times by rule derivation and must not be mined twice.
+    read several times by rule derivation and must not be mined twice. When one
+    basket is enough, every subset of the largest is frequent; ``max_itemsets``
+    then refuses a larger family instead of starting to list it.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be in (0, 1], got {min_support}")
@@ -196,7 +188,7 @@ def rules_inside_carts(
     carts: DataFrame,
     min_support: float = DEFAULT_MIN_SUPPORT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
-    max_itemsets: int | None = DEFAULT_MAX_ANTECEDENTS,
+    max_itemsets: int | None = None,
 ) -> DataFrame:
     """The rules of ``association_rules`` whose antecedent lies inside at least one cart.
 
@@ -212,6 +204,7 @@ def rules_inside_carts(
     holders that also hold the name. Each level is checkpointed, and the levels
     end at the largest cart. The consequents of every frequent antecedent are
     then counted from the baskets that hold it. Measures are those of ``association_rules``.
+    ``max_itemsets`` refuses to go on past so many frequent antecedents.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be in (0, 1], got {min_support}")
@@ -463,24 +456,29 @@ def support_threshold_search(
 ) -> DataFrame:
     """The largest itemset count ``c >= 2`` that still yields ``target_rules`` rules.
 
-    All rules with an itemset count of at least 2 are mined once. R(c), the
-    number of rules whose itemset count is at least c, reaches ``target_rules``
-    exactly while c is at most the ``target_rules``-th largest itemset count, so
-    the answer is that count: a top-k of ``target_rules`` values, not a sort of
-    all rules.
+    R(c), the number of rules whose itemset count is at least c, reaches
+    ``target_rules`` exactly while c is at most the ``target_rules``-th largest
+    itemset count, so the answer is that count. Rules are mined from the highest
+    pair count downwards, halving it until there are enough, so the many itemsets
+    of rare counts are only listed when the answer lies among them.
     """
     if target_rules is None or int(target_rules) < 1:
         raise ValueError(f"target_rules must be >= 1, got {target_rules!r}")
     target = int(target_rules)
-    n = _basket_stats(baskets)[0]
     spark = baskets.sparkSession
-    if n == 0:
+    n = baskets.count()
+    count = pair_counts(baskets, 2).agg(F.max("n_orders")).first()[0]
+    if count is None:
         return spark.createDataFrame([(None, None, 0)], "min_count long, min_support double, n_rules long")
-    # 1.5 / N makes ceil(min_support * N) == 2 without rounding doubt.
-    itemsets, _ = frequent_itemsets_with_n(baskets, min(1.0, 1.5 / n), **kw)
-    counts = rules_from_itemsets(itemsets, F.lit(n).cast("long"), min_confidence, with_freq=True).select(
-        F.col("freq_union").alias("c")
-    )
+    while True:
+        # Half a basket less makes ceil(min_support * N) == count without rounding doubt.
+        itemsets, _ = frequent_itemsets_with_n(baskets, (count - 0.5) / n, **kw)
+        counts = rules_from_itemsets(itemsets, F.lit(n).cast("long"), min_confidence, with_freq=True).select(
+            F.col("freq_union").alias("c")
+        )
+        if count == 2 or counts.count() >= target:
+            break
+        count = max(2, count // 2)
     top = counts.orderBy(F.desc("c")).limit(target).agg(F.count(F.lit(1)).alias("k"), F.min("c").alias("kth"))
     kth = top.select(F.when(F.col("k") >= target, F.col("kth"))).scalar()
     total = counts.agg(F.count(F.lit(1))).scalar()

@@ -10,6 +10,7 @@ refresh is asked, the rules are fitted again and a new version replaces it.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,16 +39,24 @@ class RuleStore:
     def itemsets(self, version: int) -> DataFrame:
         return self.spark.read.parquet(f"{self.path}/v={version}/itemsets")
 
-    def save(self, itemsets: DataFrame, rules: DataFrame, settings: dict) -> int:
+    def save(self, itemsets: DataFrame | None, rules: DataFrame, settings: dict) -> int:
         current = self.latest()
         version = (current[0] if current else 0) + 1
-        itemsets.write.mode("overwrite").parquet(f"{self.path}/v={version}/itemsets")
+        if itemsets is not None:
+            itemsets.write.mode("overwrite").parquet(f"{self.path}/v={version}/itemsets")
         rules.write.mode("overwrite").parquet(f"{self.path}/v={version}/rules")
         entry = self.spark.createDataFrame([(version, json.dumps(settings, sort_keys=True))], LOG_SCHEMA)
         entry.coalesce(1).write.mode("append").json(self.log_path)
         return version
 
 
+def stored_rules(spark: SparkSession, path: str, settings: dict, fit: Callable[[], DataFrame]) -> DataFrame:
+    """The rules stored at ``path`` if they were fitted with equal ``settings``, else those of ``fit``, stored there."""
+    store = RuleStore(spark, path)
+    current = store.latest()
+    return store.rules(current[0] if current and current[1] == settings else store.save(None, fit(), settings))
+
+
 def fit_or_load_rules(
     baskets: DataFrame,
     path: str,

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from basketry.operators import mining as mining_ops
 from basketry.operators import recommend
-from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT, ItemsetExplosion
-from basketry.plans.mining import prior_baskets, train_baskets, train_rules
+from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
+from basketry.operators.rule_store import stored_rules
+from basketry.plans.mining import input_fingerprint, prior_baskets, train_baskets
+from basketry.session import job_dir
 from basketry.sources.tables import ShopTables
 
 
@@ -17,21 +19,20 @@ def _carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rules_for_carts(spark: SparkSession, tables_dir: str, carts: DataFrame) -> DataFrame:
-    """The train rules that matching ``carts`` needs.
+    """The train rules that matching ``carts`` needs: those whose antecedent lies inside some cart."""
+    return mining_ops.rules_inside_carts(train_baskets(spark, tables_dir), carts, DEFAULT_MIN_SUPPORT, DEFAULT_MIN_CONFIDENCE)
 
-    Normally the shared stored rule model. When the support bound is so low
-    that the whole rule family is too large to list (one basket is frequent
-    and the largest basket has more than ~2^20 subsets), exactly the rules whose
-    antecedent lies inside some cart are mined instead; every cart matches
-    the same rules either way.
-    """
-    baskets = train_baskets(spark, tables_dir)
-    if not mining_ops.whole_family_exceeds(baskets, DEFAULT_MIN_SUPPORT, mining_ops.DEFAULT_MAX_ANTECEDENTS):
-        try:
-            return train_rules(spark, tables_dir)
-        except ItemsetExplosion:
-            pass
-    return mining_ops.rules_inside_carts(baskets, carts, DEFAULT_MIN_SUPPORT, DEFAULT_MIN_CONFIDENCE)
+
+def _stored_rules_for(spark: SparkSession, tables_dir: str, carts: DataFrame, name: str, *cart_tables: str) -> DataFrame:
+    """``rules_for_carts`` from a store, mined only when absent or when a table they come from has changed."""
+    source = input_fingerprint(spark, tables_dir, ("order_products_train", "products", *cart_tables))
+    settings = {"min_support": DEFAULT_MIN_SUPPORT, "min_confidence": DEFAULT_MIN_CONFIDENCE, "source": source}
+    return stored_rules(spark, job_dir(spark, name, tables_dir), settings, lambda: rules_for_carts(spark, tables_dir, carts))
+
+
+def request_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored train rules that the cart requests can match."""
+    return _stored_rules_for(spark, tables_dir, _carts(spark, tables_dir), "cart_request_rules", "cart_requests")
 
 
 def parse_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -42,25 +43,25 @@ def parse_carts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def match_rules(spark: SparkSession, tables_dir: str, k: int | None = 5) -> DataFrame:
     """Each cart's ``k`` most confident matching train rules."""
     c = _carts(spark, tables_dir)
-    return recommend.match_rules(c, rules_for_carts(spark, tables_dir, c), k)
+    return recommend.match_rules(c, request_rules(spark, tables_dir), k)
 
 
 def recommend_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Up to ``k`` suggestions per cart request."""
     c = _carts(spark, tables_dir)
-    return recommend.recommend_products(c, rules_for_carts(spark, tables_dir, c), k)
+    return recommend.recommend_products(c, request_rules(spark, tables_dir), k)
 
 
 def suggest_all_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Consequents of every matching rule per cart request."""
     c = _carts(spark, tables_dir)
-    return recommend.suggest_all_matching(c, rules_for_carts(spark, tables_dir, c))
+    return recommend.suggest_all_matching(c, request_rules(spark, tables_dir))
 
 
 def cart_match_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed size, matching rules and suggestions per cart request."""
     c = _carts(spark, tables_dir)
-    return recommend.cart_match_stats(c, rules_for_carts(spark, tables_dir, c))
+    return recommend.cart_match_stats(c, request_rules(spark, tables_dir))
 
 
 def suggestion_popularity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,14 +77,15 @@ def unknown_cart_items(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_from_text(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Suggestions per request straight from its raw cart text."""
     t = ShopTables(spark, tables_dir)
-    rules = rules_for_carts(spark, tables_dir, recommend.parse_carts(t.cart_requests))
+    rules = request_rules(spark, tables_dir)
     return recommend.recommend_from_text(t.cart_requests, rules, k)
 
 
 def suggest_for_last_order(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Suggestions per customer from their latest prior order."""
     t = ShopTables(spark, tables_dir)
-    rules = rules_for_carts(spark, tables_dir, recommend.carts_from_last_prior_order(t.orders, t.prior, t.products))
+    carts = recommend.carts_from_last_prior_order(t.orders, t.prior, t.products)
+    rules = _stored_rules_for(spark, tables_dir, carts, "last_order_rules", "grocery_orders", "order_products_prior")
     return recommend.suggest_for_last_order(t.orders, t.prior, t.products, rules, k)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import approx, quality, recommend, sales
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
-from basketry.plans.carts import rules_for_carts
+from basketry.plans.carts import request_rules
 from basketry.plans.mining import stored_train_rules
 from basketry.schemas import ORDER_LINES
 from basketry.session import job_dir
@@ -34,13 +34,13 @@ def ingest_order_lines(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bad lines with their reason; clean and quarantined lines are both stored."""
+    """Bad lines with their reason; clean and quarantined lines are stored in one pass, in folders of their own."""
     t = ShopTables(spark, tables_dir)
-    clean, bad = quality.quarantine_bad_lines(t.lines(), t.products, t.orders)
-    out = out_dir or job_dir(spark, "line_quarantine", tables_dir)
-    clean.write.mode("overwrite").parquet(f"{out}/clean")
-    bad.write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    lines = quality.classify_lines(t.lines(), t.products, t.orders)
+    lines = lines.withColumn("state", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+    out = out_dir or job_dir(spark, "classified_lines", tables_dir)
+    lines.write.mode("overwrite").partitionBy("state").parquet(out)
+    return spark.read.schema(lines.schema).parquet(out).where("state = 'quarantine'").select("order_id", "product_id", "reason")
 
 
 def line_quality_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -117,7 +117,7 @@ def cart_suggestions_job(spark: SparkSession, tables_dir: str, k: int = 5, out_d
     rerun over the same requests leaves the table unchanged.
     """
     carts = recommend.parse_carts(ShopTables(spark, tables_dir).cart_requests)
-    rules = rules_for_carts(spark, tables_dir, carts)
+    rules = request_rules(spark, tables_dir)
     fresh = recommend.recommend_products(carts, rules, k).select(F.col("cart_id").alias("request_id"), "suggestion")
     table = VersionedTable(spark, out_dir or job_dir(spark, "cart_suggestions", tables_dir))
     stored = table.read()

@@ -22,13 +22,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+#: Types that hold every value of those before them in their row.
+_WIDENING = (("tinyint", "smallint", "int", "bigint"), ("float", "double"))
+
+
+def _widens(have: T.DataType, want: T.DataType) -> bool:
+    a, b = have.simpleString(), want.simpleString()
+    return a == b or any(a in row and b in row and row.index(a) < row.index(b) for row in _WIDENING)
+
+
 def check_columns(df: DataFrame, schema: T.StructType, what: str) -> None:
-    """Raise ``SchemaMismatch`` unless ``df`` has every field of ``schema`` with its type."""
+    """Raise ``SchemaMismatch`` unless ``df`` has every field of ``schema`` with its type or a narrower one."""
     have = {f.name: f.dataType for f in df.schema.fields}
     for field in schema.fields:
         if field.name not in have:
             raise SchemaMismatch(f"{what}: column {field.name!r} is missing")
-        if have[field.name] != field.dataType:
+        if not _widens(have[field.name], field.dataType):
             raise SchemaMismatch(
                 f"{what}: column {field.name!r} is {have[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
@@ -40,7 +49,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     schema = TABLE_SCHEMAS[name]
     df = spark.read.parquet(table_path(tables_dir, name))
     check_columns(df, schema, name)
-    return df.select(*[f.name for f in schema.fields])
+    stored = dict(df.dtypes)
+    return df.select(*[f.name if stored[f.name] == f.dataType.simpleString() else df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class ShopTables:

@@ -110,6 +110,13 @@ def test_support_threshold_search_matches_counts(train_baskets):
     assert row.n_rules == (sum(1 for v in counts if v >= best) if best else len(counts))
 
 
+def test_support_threshold_search_never_lists_the_subsets_of_two_equal_large_baskets(spark):
+    big = [f"g{i:02d}" for i in range(40)]
+    baskets = spark.createDataFrame([(i, b) for i, b in enumerate([big, big] + [["a", "b"]] * 9 + [["a", "c"]] * 5)], "order_id int, items array<string>")
+    # Rules: a -> b and b -> a in 9 baskets, c -> a in 5 (a -> c is below the confidence).
+    assert tuple(mining.support_threshold_search(baskets, 3, 0.4).first()) == (5, 5 / 16, 3)
+
+
 def test_grouped_rules_use_each_groups_own_count(spark):
     rows = [("d1", 1, ["a", "b"]), ("d1", 2, ["a", "b"]), ("d1", 3, ["a"]), ("d2", 1, ["x", "y"]), ("d2", 4, ["y"])]
     baskets = spark.createDataFrame(rows, "dept string, order_id long, items array<string>")
@@ -243,7 +250,7 @@ def test_rules_inside_carts_at_a_bound_of_one_basket(spark):
     local = [["a", "b", "c"], ["a", "b"], ["b", "c", "d"], ["a", "d"], big, ["a", "g01", "g02"]]
     baskets = spark.createDataFrame([(i, b) for i, b in enumerate(local)], "order_id long, items array<string>")
     with pytest.raises(mining.ItemsetExplosion):
-        mining.association_rules(baskets, 0.001, 0.4)
+        mining.association_rules(baskets, 0.001, 0.4, max_itemsets=1_000_000)
     cart_rows = [(1, ["a", "b"]), (2, ["g01", "g02", "a"]), (3, ["c"]), (4, ["zz"])]
     carts = spark.createDataFrame(cart_rows, "cart_id long, items array<string>")
     sets = [set(b) for b in local]

@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from basketry import schemas
 from basketry.sources.csv import read_csv_table, write_csv_table
 from basketry.sources.snapshots import VersionedTable, result_snapshot, to_json_records
+from basketry.schemas import TABLE_SCHEMAS
 from basketry.sources.tables import SchemaMismatch, read_table
 from compare import assert_same_rows
 
@@ -97,3 +98,13 @@ def test_retyped_column_fails_the_load(spark, scratch_dir):
     )
     with pytest.raises(SchemaMismatch):
         read_table(spark, folder, "order_products_train")
+
+
+def test_narrower_column_is_widened(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables3")
+    spark.createDataFrame([(1, 2, 3, 0)], "order_id int, product_id int, add_to_cart_order int, reordered int").write.parquet(
+        os.path.join(folder, "order_products_train.parquet")
+    )
+    table = read_table(spark, folder, "order_products_train")
+    assert table.schema == TABLE_SCHEMAS["order_products_train"]
+    assert [tuple(r) for r in table.collect()] == [(1, 2, 3, 0)]

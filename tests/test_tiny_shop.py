@@ -114,4 +114,4 @@ def test_rule_measures(shop):
 def test_all_subsets_guard(spark):
     baskets = spark.createDataFrame([(1, [f"n{i:02d}" for i in range(30)])], "order_id long, items array<string>")
     with pytest.raises(mining.ItemsetExplosion):
-        mining.frequent_itemsets(baskets, 0.5)
+        mining.frequent_itemsets(baskets, 0.5, max_itemsets=1_000_000)
