@@ -88,8 +88,13 @@ def _group(first: np.ndarray, n: int) -> int:
     return int((mix(np.array([n])) + mix(first).sum(dtype=np.uint64)).view(np.int64)[0])
 
 
+def _last(first: np.ndarray, levels: np.ndarray) -> int:
+    """Where first shingles end in the common order, in 31 bits."""
+    return int(levels[int(first[-1]) >> 64 - COUNTER_BITS]) << 23 | int(first[-1]) >> 41 if len(first) else 0
+
+
 def _signed(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
-    """(doc_id, n, set_a, set_b, group): a set's size, 128 bits that tell sets apart, and its group."""
+    """(doc_id, n, set_a, set_b, group, last): a set's size, 128 bits that tell sets apart, its group and where its first shingles end."""
 
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -98,12 +103,13 @@ def _signed(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
                 found = []
                 for own in _sets(texts[rows]):
                     marks = np.array([mix(own).sum(dtype=np.uint64), mix(own + np.uint64(1)).sum(dtype=np.uint64)]).view(np.int64)
-                    found.append((len(own), *marks.tolist(), _group(_prefix(own, levels, percent), len(own))))
-                frame = pd.DataFrame(found, columns=["n", "set_a", "set_b", "group"])
+                    first = _prefix(own, levels, percent)
+                    found.append((len(own), *marks.tolist(), _group(first, len(own)), _last(first, levels)))
+                frame = pd.DataFrame(found, columns=["n", "set_a", "set_b", "group", "last"])
                 frame.insert(0, "doc_id", batch["doc_id"].iloc[rows].to_numpy())
                 yield frame
 
-    return docs.mapInPandas(run, "doc_id long, n long, set_a long, set_b long, group long")
+    return docs.mapInPandas(run, "doc_id long, n long, set_a long, set_b long, group long, last int")
 
 
 def _shared_postings(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
@@ -189,9 +195,14 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _may_match(a: str, b: str, percent: int) -> Column:
-    """Whether sets of sizes n_a and n_b with at most so many shared shingles can be similar enough."""
+    """Whether sets of sizes n_a and n_b can be similar enough, by what each may share with any other.
+
+    Of the set whose first shingles end earlier in the common order, all that both share is
+    counted, but not always of the other. If both end alike the larger number is the bound.
+    """
+    earlier = F.when(F.col(f"last_{a}") < F.col(f"last_{b}"), F.col(f"shared_{a}")).when(F.col(f"last_{a}") > F.col(f"last_{b}"), F.col(f"shared_{b}"))
     needed = percent * (F.col(f"n_{a}") + F.col(f"n_{b}"))
-    return (100 + percent) * F.least(f"shared_{a}", f"shared_{b}") >= needed
+    return (100 + percent) * earlier.otherwise(F.greatest(f"shared_{a}", f"shared_{b}")) >= needed
 
 
 def _enough_in_common(percent: int) -> Column:
@@ -263,7 +274,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     levels = frequency_levels(docs)
     signed = stored(_signed(docs, levels, percent))
-    classes = stored(signed.where("n > 0").groupBy("set_a", "set_b", "n", "group").agg(F.min("doc_id").alias("id")))
+    classes = stored(signed.where("n > 0").groupBy("set_a", "set_b", "n", "group").agg(F.min("doc_id").alias("id"), F.min("last").alias("last")))
     members = classes.select("group", "id", "n")
     leaders = members.groupBy("group").agg(F.min("id").alias("leader"), F.count("*").alias("size"))
 
@@ -271,17 +282,18 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     postings = stored(_shared_postings(docs, levels, percent))
     shared = F.col("n") - _prefix_size(percent) + F.count("*")
     hopeful = postings.groupBy("group", "n").agg(shared.alias("shared")).where(100 * F.col("shared") >= percent * F.col("n"))
-    lists = stored(postings.join(hopeful.select("group", "shared"), "group"))
+    hopeful = hopeful.select("group", "shared").join(classes.groupBy("group").agg(F.min("last").alias("last")), "group")
+    lists = stored(postings.join(hopeful, "group"))
 
     candidates = lists.select("group").union(leaders.where("size > 1").select("group")).distinct()
     chosen = members.join(candidates, "group", "left_semi").select("id")
     sets = stored(_shingle_sets(docs.withColumnRenamed("doc_id", "id").join(chosen, "id", "left_semi").dropDuplicates(["id"])))
 
     # Compare with the fullest group of each list, each group with the one it shares most lists with.
-    fullest = F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), (-F.col("group")).alias("order"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b")))
+    fullest = F.max(F.struct((F.col("shared") / F.col("n")).alias("part"), (-F.col("group")).alias("order"), F.col("n").alias("n_b"), F.col("shared").alias("shared_b"), F.col("last").alias("last_b")))
     heads = lists.groupBy("shingle").agg(fullest.alias("head"), F.count("*").alias("times")).where("times > 1")
-    heads = heads.select("shingle", (-F.col("head.order")).alias("head"), "head.n_b", "head.shared_b")
-    met = lists.withColumnsRenamed({"n": "n_a", "shared": "shared_a"}).join(heads, "shingle").where((F.col("group") != F.col("head")) & _may_match("a", "b", percent))
+    heads = heads.select("shingle", (-F.col("head.order")).alias("head"), "head.n_b", "head.shared_b", "head.last_b")
+    met = lists.withColumnsRenamed({"n": "n_a", "shared": "shared_a", "last": "last_a"}).join(heads, "shingle").where((F.col("group") != F.col("head")) & _may_match("a", "b", percent))
     near = met.groupBy("group", "head", "n_a", "n_b").agg(F.count("*").alias("common")).where(_enough_in_common(percent))
     closest = near.groupBy("group").agg(F.max_by("head", F.struct("common", -F.col("head"))).alias("head"))
     to_head = closest.join(leaders.select(F.col("group").alias("head"), "leader"), "head")
@@ -301,7 +313,7 @@ def similar_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     at_heads = at_heads.join(leaders.select(F.col("group").alias("head"), "leader"), "head").select("group", F.col("leader").alias("head"))
     beyond = _beyond_heads(placed.join(at_heads, "group").select("id", "n", "component", "head"), sets, levels, percent)
     spots = spots.join(mixed.where(~long), "shingle", "left_semi")
-    a, b = (spots.select("shingle", F.col("group").alias(f"group_{x}"), F.col("component").alias(f"component_{x}"), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"shared_{x}")) for x in "ab")
+    a, b = (spots.select("shingle", F.col("group").alias(f"group_{x}"), F.col("component").alias(f"component_{x}"), F.col("n").alias(f"n_{x}"), F.col("shared").alias(f"shared_{x}"), F.col("last").alias(f"last_{x}")) for x in "ab")
     across = a.join(b, "shingle").where((F.col("component_a") < F.col("component_b")) & _may_match("a", "b", percent))
     often = across.groupBy("group_a", "group_b", "component_a", "component_b", "n_a", "n_b").agg(F.count("*").alias("common")).where(_enough_in_common(percent))
     left, right = (placed.select(F.col("group").alias(f"group_{x}"), F.col("component").alias(f"component_{x}"), F.col("id").alias(i)) for x, i in (("a", "left_id"), ("b", "right_id")))

@@ -68,6 +68,20 @@ def test_large_family_equals_brute_force(spark, seed):
     assert got == groups_by_brute_force(texts)
 
 
+def test_texts_within_longer_ones_equal_brute_force(spark):
+    """Invented texts, each with one or two others that hold all of it and 10 to 36% of new text."""
+    texts = []
+    for family, (size, more) in enumerate((s, m) for s in (24, 84, 204) for m in (10, 20, 25, 30, 33, 36)):
+        base = [f"f{family}w{i}" for i in range(size)]
+        new = [f"f{family}x{i}" for i in range(size * more // 100)]
+        texts += [" ".join(base), " ".join(base + new)]
+        if more % 20 == 0:
+            texts.append(" ".join([w.replace("x", "y") for w in new] + base))
+    docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.similar_groups(docs).collect()}
+    assert got == groups_by_brute_force(texts)
+
+
 def test_no_documents(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
