@@ -14,10 +14,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketry.llm.components import connected
 from basketry.llm.shingles import MIN_SIMILARITY, shingle_hashes
+from basketry.llm.tables import stored
 from basketry.llm.words import row_runs
 
 PERMUTATIONS = 128
@@ -108,14 +110,33 @@ def near_duplicates(docs: DataFrame, similarity: float = MIN_SIMILARITY, permuta
     """Links between different texts whose shingle sets overlap enough: (left_id, right_id, jaccard).
 
     ``docs`` has doc_id and text. Equal texts are one class under its smallest doc_id and are
-    not linked with each other. Within a band each text is compared with the band's
-    smallest id, so large groups of near copies give as many links as texts, not pairs.
-    Texts without words are left out.
+    not linked with each other. Within a band each text is first compared with the band's
+    smallest id, so large groups of near copies give about as many links as texts, not pairs.
+    Then further members, 16 times as many each round, are compared with those that the links
+    so far leave in other components, until no band has such a pair left. Texts without
+    words are left out.
     """
-    texts = docs.where(F.trim("text") != "").groupBy(F.sha2("text", 256).alias("same")).agg(F.min("doc_id").alias("id"), F.first("text").alias("text")).select("id", "text")
+    texts = docs.where(F.col("text").rlike(r"[^ \t-\r]")).groupBy(F.sha2("text", 256).alias("same")).agg(F.min("doc_id").alias("id"), F.first("text").alias("text")).select("id", "text")
     bands = _bands(texts, permutations, band_rows)
-    heads = bands.groupBy("band").agg(F.min("id").alias("left_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    pairs = bands.join(heads, "band").where("left_id < id").select("left_id", F.col("id").alias("right_id")).distinct()
+    shared = bands.groupBy("band").count().where("count > 1").select("band")
+    order = F.row_number().over(Window.partitionBy("band").orderBy("id"))
+    open_spots = stored(bands.join(shared, "band").select("band", "id", order.alias("place"), F.col("id").alias("component")))
+    links, first, heads = None, 1, 1
+    while True:
+        left, right = (open_spots.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("id", "place", "component")]) for side in ("left", "right"))
+        pairs = left.where(F.col("left_place") < first + heads).join(right, "band").where("left_place < right_place and left_component != right_component")
+        found = stored(_compared(pairs.select("left_id", "right_id").distinct(), texts, similarity))
+        links = found if links is None else links.union(found)
+        first, heads = first + heads, 16 * heads
+        left_over = open_spots.where(F.col("place") >= first).drop("component")
+        if left_over.isEmpty():
+            return links
+        placed = left_over.join(connected(links), "id", "left").select("band", "id", "place", F.coalesce("component", "id").alias("component"))
+        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        open_spots = stored(placed.join(mixed, "band", "left_semi"))
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     sided = pairs.join(texts.select(F.col("id").alias("left_id"), F.col("text").alias("left_text")), "left_id")
     both = sided.join(texts.select(F.col("id").alias("right_id"), F.col("text").alias("right_text")), "right_id")
     return both.select("left_id", "right_id", jaccard(F.col("left_text"), F.col("right_text")).alias("jaccard")).where(F.col("jaccard") >= similarity)

@@ -104,6 +104,24 @@ def test_near_duplicate_links_are_real(spark, texts):
         assert similarity == pytest.approx(len(s & t) / len(s | t)) and similarity >= 0.75
 
 
+def test_near_duplicate_links_join_whole_families(spark):
+    """Invented excerpts of one text, many less similar to the first of their band than to each other."""
+    chance = random.Random(1)
+    words = [f"w{i}" for i in range(300)]
+    texts = []
+    for _ in range(20):
+        at = chance.randrange(100)
+        texts.append(" ".join(words[at : at + chance.randint(60, 100)]))
+    docs = spark.createDataFrame([(i * 3, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    component = {i * 3: texts.index(t) * 3 for i, t in enumerate(texts)}  # equal texts are not linked
+    links = fingerprints.near_duplicates(docs).collect()
+    for _ in texts:
+        for a, b, _ in links:
+            component[a] = component[b] = min(component[a], component[b])
+    component = {i * 3: component[texts.index(t) * 3] for i, t in enumerate(texts)}
+    assert component == {i: c for i, (_, c) in groups_by_brute_force(texts).items()}
+
+
 def test_exact_search_equals_brute_force(spark):
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(300, 6)).astype(np.float32)
