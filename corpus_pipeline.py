@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketry.llm.filters import keep_texts
 from basketry.llm.jaccard_join import similar_groups
@@ -42,9 +43,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of documents that link by their shingles keep the one with the smallest doc_id; of rows with one doc_id keep one."""
-    chosen = similar_groups(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    """Of documents that link by their shingles keep the one with the smallest doc_id, of rows equal in all columns one.
+
+    Rows are told apart by a hash of their values, so null and repeated doc_ids lose no text.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns))
+    groups = similar_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
+    chosen = keyed.select("row_key", "doc_id").distinct().join(groups.distinct(), "row_key").groupBy("component_id").agg(first).select("first.row_key")
+    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from basketry.llm import fingerprints, jaccard_join, neighbours
 
 
@@ -86,6 +87,15 @@ def test_no_documents(spark):
     assert jaccard_join.similar_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_one_of_each_group_needs_no_doc_id(spark):
+    """Invented documents: different texts with null or equal doc_ids stay, copies go."""
+    a, b, c, d, e = (" ".join(f"{x}{i}" for i in range(20)) for x in "abcde")
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (9, e), (8, e), (None, e)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(None, a), (None, b), (7, c), (7, d), (8, e)]))
+
+
 def test_fingerprints_estimate_similarity(texts):
     found = fingerprints.signatures([t or "" for t in texts])
     for i, a in enumerate(texts):
