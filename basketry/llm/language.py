@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -53,8 +54,13 @@ def presence(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_languages(rows: pd.DataFrame) -> LanguageModel:
-    """Fit on a sample with columns text and lang."""
-    rows = rows.sort_values(["lang", "text"], ignore_index=True)
+    """Fit on a sample with columns text and lang.
+
+    Repeated texts count once and a hash orders the rest, so that copies or texts with one
+    common opening do not take all of a language's landmarks.
+    """
+    rows = rows.drop_duplicates(["lang", "text"])
+    rows = rows.assign(order=[crc32(t.encode("utf-8", "surrogatepass")) for t in rows["text"]]).sort_values(["lang", "order", "text"], ignore_index=True)
     languages = sorted(rows["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((1 << BITS, 0), np.float32), np.zeros((0, 0)))

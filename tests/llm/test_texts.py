@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from basketry.llm import chat, language, quality, warc
@@ -52,6 +53,18 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in language.predict_languages(docs, language.learn_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_copies_take_one_landmark():
+    """Invented texts: the alphabetically first ones are copies or begin alike."""
+    chance = random.Random(3)
+    own = [words(chance, "ka lo mi ra su te", 30) for _ in range(60)]
+    alike = ["a common opening " * 20 + str(i) for i in range(30)]
+    texts = ["a copy"] * 40 + alike + own
+    model = language.fit_languages(pd.DataFrame({"text": texts, "lang": "aa"}))
+    landmarks = {c.tobytes() for c in model.landmarks.T}
+    assert len(landmarks) == language.LANDMARKS_PER_LANGUAGE
+    assert len(landmarks & {g.tobytes() for g in language.presence(own)[0]}) >= 10
+
+
 def test_quality_of_unseen_texts(spark):
     chance = random.Random(4)
     good = [words(chance, "ka lo mi ra su te", 50) for _ in range(80)]
