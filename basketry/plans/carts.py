@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import mining as mining_ops
-from basketry.operators import recommend
+from basketry.operators import recommend, sales, spelling
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
 from basketry.operators.rule_store import stored_rules
 from basketry.plans.mining import input_fingerprint, prior_baskets, train_baskets
 from basketry.session import job_dir
+from basketry.sources.snapshots import VersionedTable
 from basketry.sources.tables import ShopTables
 
 
@@ -109,6 +110,15 @@ def suggestion_hit_rate(
     return recommend.suggestion_hit_rate(suggestions, t.orders, t.train, t.products)
 
 
+def repair_carts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cart with its mistyped names corrected; the corrections are stored with their distances."""
+    t = ShopTables(spark, tables_dir)
+    carts = _carts(spark, tables_dir)
+    table = VersionedTable(spark, out_dir or job_dir(spark, "cart_corrections", tables_dir))
+    table.write(spelling.cart_corrections(carts, t.products, sales.product_sales(t.lines(), t.products)))
+    return spelling.repair_carts(carts, table.read())
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 PARSE_CARTS_SQL = r"""

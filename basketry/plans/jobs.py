@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import approx, quality, recommend, sales
+from basketry.operators import approx, facts, quality, recommend, sales
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
 from basketry.plans.carts import request_rules
 from basketry.plans.mining import stored_train_rules
 from basketry.schemas import ORDER_LINES
 from basketry.session import job_dir
+from basketry.sources.clustered import ClusteredTable
 from basketry.sources.snapshots import VersionedTable, result_snapshot as _snapshot, to_json_records as _to_json
 from basketry.sources.tables import ShopTables, read_table
 
@@ -152,6 +153,18 @@ def read_user_profile(spark: SparkSession, profiles_dir: str, user_id: int) -> D
     return spark.read.parquet(profiles_dir).where(F.col("user_id") == F.lit(int(user_id)))
 
 
+def order_facts_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """All order lines, cleaned and joined, in one stored table clustered by order_id.
+
+    Reports read it in place of the exports: nothing is left to join, and grouping by order
+    needs no shuffle.
+    """
+    t = ShopTables(spark, tables_dir)
+    table = ClusteredTable(spark, out_dir or job_dir(spark, "order_facts", tables_dir), "order_id")
+    table.write(facts.order_facts(t.tagged_lines(), t.orders, t.products, t.aisles, t.departments))
+    return table.read()
+
+
 def approx_top_products(spark: SparkSession, tables_dir: str, n: int = 10, eps: float = 0.0001) -> DataFrame:
     """The best-selling names within a count error of ``eps`` times the lines."""
     t = ShopTables(spark, tables_dir)
@@ -213,6 +226,15 @@ JOIN (SELECT order_id, product_id FROM order_products_prior UNION ALL SELECT ord
 JOIN products p USING (product_id) GROUP BY 1, 2
 """
 
+ORDER_FACTS_SQL = """
+WITH l AS (SELECT DISTINCT 'prior' AS eval_set, * FROM order_products_prior UNION ALL SELECT DISTINCT 'train', * FROM order_products_train),
+o AS (SELECT DISTINCT * FROM grocery_orders)
+SELECT l.eval_set, l.order_id, add_to_cart_order, l.product_id, reordered, user_id, order_number, order_dow, order_hour_of_day,
+       days_since_prior_order, product_name, p.aisle_id, aisle, p.department_id, department
+FROM l LEFT JOIN o ON l.order_id = o.order_id LEFT JOIN products p ON l.product_id = p.product_id
+LEFT JOIN aisles a ON p.aisle_id = a.aisle_id LEFT JOIN departments d ON p.department_id = d.department_id
+"""
+
 
 def merge_sales_batch(spark: SparkSession, table_dir: str, batch_lines: DataFrame, products: DataFrame, batch_name: str) -> DataFrame:
     """Upsert one batch of order lines into the stored per-name sales table at ``table_dir``.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import mining
+from basketry.operators import bundles, mining
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
 from basketry.operators.rule_store import fit_or_load_rules
 from basketry.session import job_dir
@@ -211,6 +211,11 @@ def department_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mining.department_pairs(t.lines(), t.products, t.departments)
 
 
+def product_groups(spark: SparkSession, tables_dir: str, min_support: float = DEFAULT_MIN_SUPPORT, min_lift: float = 2.0) -> DataFrame:
+    """Groups of products that orders hold together far more often than chance, over the baskets of all orders."""
+    return bundles.product_groups(all_order_baskets(spark, tables_dir), min_support, min_lift)
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
 BUILD_BASKETS_SQL = """
