@@ -198,13 +198,13 @@ def rules_inside_carts(
     too large to list. ``baskets`` has ``order_id`` and sorted ``items``;
     ``carts`` has ``cart_id`` and ``items``.
 
-    Antecedents grow level by level inside each cart: a frequent set is
-    extended by a frequent name of the same cart that sorts after its last
-    name, and the orders that hold a set are those among the shorter set's
-    holders that also hold the name. Each level is checkpointed, and the levels
-    end at the largest cart. The consequents of every frequent antecedent are
-    then counted from the baskets that hold it. Measures are those of ``association_rules``.
-    ``max_itemsets`` refuses to go on past so many frequent antecedents.
+    Names and sets are numbered, and only numbers are shuffled until the rules are complete.
+    Antecedents grow level by level inside each cart: a frequent set is extended by a frequent
+    name of the same cart whose number is higher than its last one, and the orders that hold a
+    set are those among the shorter set's holders that also hold the name. Each level is
+    checkpointed, and the levels end at the largest cart. The consequents of every frequent
+    antecedent are then counted from the baskets that hold it. Measures are those of
+    ``association_rules``. ``max_itemsets`` refuses to go on past so many frequent antecedents.
     """
     if not 0 < min_support <= 1:
         raise ValueError(f"min_support must be in (0, 1], got {min_support}")
@@ -217,82 +217,82 @@ def rules_inside_carts(
     if n == 0:
         return spark.createDataFrame([], "antecedent array<string>, consequent array<string>, confidence double, lift double, support double")
     bound = min_count(min_support, n)
+    singles = (
+        item_frequencies(baskets)
+        .where(F.col("freq") >= bound)
+        .select(F.monotonically_increasing_id().alias("item"), F.col("item").alias("name"), "freq")
+        .checkpoint(eager=True)
+    )
+
+    def numbered(rows: DataFrame, key: str) -> DataFrame:
+        names = rows.select(key, F.explode(F.array_distinct("items")).alias("name"))
+        return names.join(singles.select("name", "item"), "name").select(key, "item").checkpoint(eager=True)
+
+    cart_items, basket_items = numbered(carts, "cart_id"), numbered(baskets, "order_id")
     if bound == 1 and max_itemsets is not None:
         # Every subset of a cart's overlap with a basket is then frequent.
         overlap = (
-            carts.select("cart_id", F.explode(F.array_distinct("items")).alias("item"))
-            .join(baskets.select("order_id", F.explode("items").alias("item")), "item")
-            .groupBy("cart_id", "order_id")
-            .agg(F.count(F.lit(1)).alias("_k"))
-            .agg(F.max("_k"))
-            .first()[0]
+            cart_items.join(basket_items, "item").groupBy("cart_id", "order_id").agg(F.count(F.lit(1)).alias("_k")).agg(F.max("_k")).first()[0]
         ) or 0
         if overlap >= 63 or (1 << overlap) - 1 > max_itemsets:
             raise ItemsetExplosion(
                 f"min_support={min_support} over {n} baskets makes a single basket frequent, and a cart shares "
                 f"{overlap} names with one basket: more than max_itemsets={max_itemsets} antecedents"
             )
-    singles = item_frequencies(baskets).where(F.col("freq") >= bound).checkpoint(eager=True)
-    cart_items = (
-        carts.select("cart_id", F.explode(F.array_distinct("items")).alias("item"))
-        .join(singles.select("item"), "item")
-        .checkpoint(eager=True)
-    )
-    basket_items = (
-        baskets.select("order_id", F.explode("items").alias("item"))
-        .join(singles.select("item"), "item")
-        .checkpoint(eager=True)
-    )
-    level = cart_items.select("cart_id", F.array("item").alias("x"))
-    holders = basket_items.join(cart_items.select("item").distinct(), "item", "left_semi").select(F.array("item").alias("x"), "order_id")
-    all_holders = [holders]
-    total = 0
+    # Of one level: the sets with their names, who holds them, and the carts they lie in.
+    sets = singles.select(F.col("item").alias("x"), F.array("name").alias("names"))
+    in_carts = singles.select("item", "freq").join(cart_items.select("item").distinct(), "item", "left_semi")
+    holders = basket_items.join(in_carts, "item").select(F.col("item").alias("x"), F.col("item").alias("last"), "freq", "order_id")
+    inside = cart_items.select("cart_id", F.col("item").alias("x"), F.col("item").alias("last"))
+    joint, named, total = [], [], 0
     while True:
-        grown = (
-            level.join(cart_items, "cart_id")
-            .where(F.col("item") > F.element_at("x", -1))
-            .select("cart_id", F.concat("x", F.array("item")).alias("x"))
-        )
-        held = (
-            holders.join(basket_items, "order_id")
-            .where(F.col("item") > F.element_at("x", -1))
-            .select(F.concat("x", F.array("item")).alias("x"), "order_id")
-            .join(grown.select("x").distinct(), "x", "left_semi")
+        # How many holders of each set have each name, too: what both its rules and its extensions need.
+        together = holders.join(basket_items, "order_id")
+        both = together.groupBy("x", "last", "freq", "item").agg(F.count(F.lit(1)).alias("both")).where(F.col("both") >= bound).checkpoint(eager=True)
+        level = F.lit(len(joint)).alias("level")
+        joint.append(both.select(level, "x", "freq", "item", "both"))
+        named.append(sets.select(level, "x", "names"))
+        grown = inside.join(cart_items, "cart_id").where("item > last").select("cart_id", "x", "item")
+        longer = (
+            both.where("item > last")
+            .join(grown.select("x", "item").distinct(), ["x", "item"], "left_semi")
+            .join(sets.select("x", "names"), "x")
+            .join(singles.select("item", "name"), "item")
+            .select("x", "item", F.monotonically_increasing_id().alias("longer"), F.concat("names", F.array("name")).alias("names"), F.col("both").alias("freq"))
             .checkpoint(eager=True)
         )
-        frequent = held.groupBy("x").agg(F.count(F.lit(1)).alias("_f")).where(F.col("_f") >= bound).select("x").checkpoint(eager=True)
-        added = frequent.count()
+        added = longer.count()
         if added == 0:
-            break
+            return _rules_to_names(reduce(DataFrame.unionByName, joint), reduce(DataFrame.unionByName, named), singles, n, min_confidence)
         total += added
         if max_itemsets is not None and total > max_itemsets:
             raise ItemsetExplosion(
                 f"more than max_itemsets={max_itemsets} frequent antecedents inside the carts at min_support={min_support}"
             )
-        holders = held if bound == 1 else held.join(frequent, "x", "left_semi")
-        all_holders.append(holders)
-        level = grown.join(frequent, "x", "left_semi").select("cart_id", "x").checkpoint(eager=True)
-    holders = reduce(DataFrame.unionByName, all_holders)
-    antecedents = holders.groupBy("x").agg(F.count(F.lit(1)).alias("f_x"))
-    unions = (
-        holders.join(basket_items.withColumnRenamed("item", "_y"), "order_id")
-        .where(~F.array_contains(F.col("x"), F.col("_y")))
-        .groupBy("x", "_y")
-        .agg(F.count(F.lit(1)).alias("_f_union"))
-        .where(F.col("_f_union") >= bound)
-    )
-    confidence = F.col("_f_union") / F.col("f_x")
+        numbers = longer.select("x", "item", "longer", F.col("freq").alias("freq_longer"))
+        holders = (
+            together.join(numbers, ["x", "item"])
+            .select(F.col("longer").alias("x"), F.col("item").alias("last"), F.col("freq_longer").alias("freq"), "order_id")
+            .checkpoint(eager=True)
+        )
+        inside = grown.join(numbers, ["x", "item"]).select("cart_id", F.col("longer").alias("x"), F.col("item").alias("last")).checkpoint(eager=True)
+        sets = longer.select(F.col("longer").alias("x"), "names")
+
+
+def _rules_to_names(both: DataFrame, sets: DataFrame, singles: DataFrame, n: int, min_confidence: float) -> DataFrame:
+    """The rules from the numbered ``sets`` of all levels to single names, from the number of baskets that hold both."""
+    confidence = F.col("both") / F.col("freq")
     return (
-        unions.join(antecedents, "x")
-        .join(singles.select(F.col("item").alias("_y"), F.col("freq").alias("_f_y")), "_y")
-        .withColumn("confidence", confidence)
-        .where(F.col("confidence") >= F.lit(float(min_confidence)))
+        both.where(confidence >= F.lit(float(min_confidence)))
+        .join(sets, ["level", "x"])
+        .join(singles.select("item", "name", F.col("freq").alias("freq_y")), "item")
+        .where(~F.array_contains("names", F.col("name")))
         .select(
-            F.col("x").alias("antecedent"),
-            F.array("_y").alias("consequent"),
-            "confidence",
-            (F.col("confidence") / (F.col("_f_y") / F.lit(n))).alias("lift"),
-            (F.col("_f_union") / F.lit(n)).alias("support"),
+            F.array_sort("names").alias("antecedent"),
+            F.array("name").alias("consequent"),
+            confidence.alias("confidence"),
+            (confidence / (F.col("freq_y") / F.lit(n))).alias("lift"),
+            (F.col("both") / F.lit(n)).alias("support"),
         )
     )
 
