@@ -109,7 +109,9 @@ def _signed(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
                 frame.insert(0, "doc_id", batch["doc_id"].iloc[rows].to_numpy())
                 yield frame
 
-    return docs.mapInPandas(run, "doc_id long, n long, set_a long, set_b long, group long, last int")
+    # Beside a null, pandas would round large ids, so they travel as text.
+    signed = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, n long, set_a long, set_b long, group long, last int")
+    return signed.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def _shared_postings(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:

@@ -103,7 +103,9 @@ def predict_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             names, scores = text_languages([t or "" for t in batch["text"]], model)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "lang_pred": names, "score": scores})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, lang_pred string, score double")
+    # Beside a null, pandas would round large ids, so they travel as text.
+    found = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, lang_pred string, score double")
+    return found.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel:

@@ -3,7 +3,8 @@
 An extra coordinate gives all vectors of a shard the same length, so the largest inner
 product is the smallest distance. A tree splits a shard by the distance from a vantage
 point; by the triangle inequality a search may leave out a side that lies further away
-than the neighbours it already has. A relaxation factor below one leaves out more.
+than the neighbours it already has. A relaxation factor below one leaves out more; how
+many neighbours that costs depends on the vectors, so the factor is measured on a sample.
 """
 
 from __future__ import annotations
@@ -18,7 +19,11 @@ from pyspark.sql import functions as F
 from basketry.llm.tables import read_table
 
 NEIGHBOURS = 20
-RELAXATION = 0.3
+#: Relaxation factors to choose from; the last one is exact.
+RELAXATIONS = (0.3, 0.5, 0.7, 1.0)
+#: The share of true neighbours that a sample of queries must find, and the size of that sample.
+MIN_RECALL = 0.97
+SAMPLE_QUERIES = 256
 LEAF = 1024
 SHARD_VECTORS = 16_384
 BLOCK_QUERIES = 4096
@@ -98,15 +103,19 @@ def usable(vector: Column) -> Column:
     return vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0)
 
 
-def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, relaxation: float = RELAXATION, shard_vectors: int = SHARD_VECTORS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
-    """Each query's k vectors with the largest inner product: (query_id, rank, vec_id, score).
+def _taking_part(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("id"), "embedding")
 
-    Both inputs hold vec_id and embedding, of one length. Vectors that are null, zero or not
-    finite throughout take no part, nor does a query's own id. Every block of queries meets
-    every shard, in tasks of bounded size, and the shards' best are merged. With
-    ``relaxation`` 1 the result is exact; fewer than k candidates are all returned.
-    """
-    vectors, queries = (d.where(usable(F.col("embedding"))).select(F.col("vec_id").cast("long").alias("id"), "embedding") for d in (vectors, queries))
+
+def _one_per_id(rows: pd.DataFrame) -> pd.DataFrame:
+    """Repeated ids count once; if their vectors differ, the smallest vector is taken."""
+    if rows["id"].is_unique:
+        return rows
+    return rows.assign(order=[tuple(v) for v in rows["embedding"]]).sort_values(["id", "order"]).drop_duplicates("id")
+
+
+def _found(queries: DataFrame, vectors: DataFrame, k: int, relaxations: tuple[float, ...], shard_vectors: int, block_queries: int) -> DataFrame:
+    """(relaxation, query_id, hits): the k best vectors of each query for every factor, merged from all shards."""
     shards, blocks = max(1, -(-vectors.count() // shard_vectors)), max(1, -(-queries.count() // block_queries))
 
     def dealt(rows: DataFrame, own: int, other: int, names: tuple[str, str]) -> DataFrame:
@@ -117,17 +126,49 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, relaxat
     right = dealt(queries, blocks, shards, ("block", "shard")).groupBy("shard", "block")
 
     def run(members: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        if members.empty or asked.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        tree = VantageTree(members["id"].to_numpy(), np.stack(members["embedding"].to_list()))
-        own = asked["id"].to_numpy()
-        scores, ids = tree.search(np.stack(asked["embedding"].to_list()), own, k, relaxation)
-        hit = ids >= 0
-        return pd.DataFrame({"query_id": np.repeat(own, hit.sum(1)), "vec_id": ids[hit], "score": scores[hit]})
-
-    found = left.cogroup(right).applyInPandas(run, "query_id long, vec_id long, score double")
+        parts = [pd.DataFrame({"relaxation": [], "query_id": [], "vec_id": [], "score": []})]
+        if not members.empty and not asked.empty:
+            members, asked = _one_per_id(members), _one_per_id(asked)
+            tree = VantageTree(members["id"].to_numpy(), np.stack(members["embedding"].to_list()))
+            own, wanted = asked["id"].to_numpy(), np.stack(asked["embedding"].to_list())
+            for relaxation in relaxations:
+                scores, ids = tree.search(wanted, own, k, relaxation)
+                hit = ids >= 0
+                parts.append(pd.DataFrame({"relaxation": relaxation, "query_id": np.repeat(own, hit.sum(1)), "vec_id": ids[hit], "score": scores[hit]}))
+        return pd.concat(parts[1:] or parts)
+
+    found = left.cogroup(right).applyInPandas(run, "relaxation double, query_id long, vec_id long, score double")
     hit = F.struct((-F.col("score")).alias("far"), "vec_id", "score")
-    ranked = found.groupBy("query_id").agg(F.slice(F.sort_array(F.collect_list(hit)), 1, k).alias("hits"))
+    return found.groupBy("relaxation", "query_id").agg(F.slice(F.sort_array(F.collect_list(hit)), 1, k).alias("hits"))
+
+
+def measured_relaxation(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, shard_vectors: int = SHARD_VECTORS, block_queries: int = BLOCK_QUERIES) -> float:
+    """The smallest of RELAXATIONS with which a sample of queries finds MIN_RECALL of its true neighbours.
+
+    The sample's queries search all vectors with every factor; factor 1 gives the true ones.
+    """
+    sample = _taking_part(queries).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_QUERIES)
+    found = _found(sample, _taking_part(vectors), k, RELAXATIONS, shard_vectors, block_queries).select("relaxation", "query_id", F.transform("hits", lambda h: h["vec_id"]).alias("ids"))
+    by_factor = F.map_from_entries(F.collect_list(F.struct("relaxation", "ids")))
+    lists = found.groupBy("query_id").agg(by_factor.alias("ids"))
+    true = F.col("ids")[F.lit(1.0)]
+    shares = [(F.sum(F.size(F.array_intersect(F.col("ids")[F.lit(r)], true))) / F.sum(F.size(true))).alias(str(i)) for i, r in enumerate(RELAXATIONS)]
+    recalls = lists.agg(*shares).first()
+    return next((r for r, recall in zip(RELAXATIONS, recalls, strict=True) if recall is not None and recall >= MIN_RECALL), 1.0)
+
+
+def nearest(queries: DataFrame, vectors: DataFrame, k: int = NEIGHBOURS, relaxation: float | None = None, shard_vectors: int = SHARD_VECTORS, block_queries: int = BLOCK_QUERIES) -> DataFrame:
+    """Each query's k vectors with the largest inner product: (query_id, rank, vec_id, score).
+
+    Both inputs hold vec_id and embedding, of one length. Vectors that are null, zero or not
+    finite throughout take no part, nor do rows without vec_id or a query's own id; a repeated
+    id counts once. Every block of queries meets every shard, in tasks of bounded size, and the
+    shards' best are merged. With ``relaxation`` 1 the result is exact, without one the factor
+    is measured first; fewer than k candidates are all returned.
+    """
+    if relaxation is None:
+        relaxation = measured_relaxation(queries, vectors, k, shard_vectors, block_queries)
+    ranked = _found(_taking_part(queries), _taking_part(vectors), k, (relaxation,), shard_vectors, block_queries)
     return ranked.select("query_id", F.posexplode("hits")).select("query_id", (F.col("pos") + 1).cast("int").alias("rank"), "col.vec_id", "col.score")
 
 

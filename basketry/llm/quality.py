@@ -100,7 +100,9 @@ def score_quality(docs: DataFrame, table: np.ndarray) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "score": quality_scores([t or "" for t in batch["text"]], table)})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(run, "doc_id long, score double")
+    # Beside a null, pandas would round large ids, so they travel as text.
+    scored = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, score double")
+    return scored.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def learn_from_labels(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> np.ndarray:
