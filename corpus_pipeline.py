@@ -47,11 +47,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
     Rows are told apart by a hash of their values, so null and repeated doc_ids lose no text.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64(*docs.columns))
-    groups = similar_groups(keyed.select(F.col("row_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_key"), "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")).alias("first")
-    chosen = keyed.select("row_key", "doc_id").distinct().join(groups.distinct(), "row_key").groupBy("component_id").agg(first).select("first.row_key")
-    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select(docs.columns)
+    key = "row_key"
+    while key in docs.columns:
+        key += "_"
+    keyed = docs.withColumn(key, F.xxhash64(*docs.columns))
+    groups = similar_groups(keyed.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.col(key).alias("key")))
+    chosen = keyed.select(key, "doc_id").distinct().join(groups.distinct(), key).groupBy("component_id").agg(first.alias("first")).select(F.col("first.key").alias(key))
+    return keyed.join(chosen, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
