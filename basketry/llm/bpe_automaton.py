@@ -1,10 +1,9 @@
-"""BPE encoding and decoding with a deterministic automaton over tokens.
+"""BPE encoding and decoding by search among tokens.
 
-The automaton accepts exactly the token sequences that the merge list produces. Its
-state is the last token read. A merge (u, v) -> w adds a gadget: w gets arcs from
-where u had them and leads where v led, and the arc from u to v goes. An arc of the
-finished automaton follows from the gadgets of its two tokens, newest first, so the
-table holds the arcs that texts reach and is filled as they are first needed.
+A word's tokens are looked up in the vocabulary, the longest first. A token is accepted if
+it may follow the one before: if the merge list, applied to both together, leaves them
+apart. That is found by walking back through the merges of the two tokens and is kept for
+every pair that texts reach.
 """
 
 from __future__ import annotations
