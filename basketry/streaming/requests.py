@@ -1,10 +1,10 @@
 """Streaming jobs over cart requests arriving as appended Parquet files.
 
-Requests are read in arrival order. Event time is ``requested_at``; a request
-can arrive up to ``lateness`` after it was made, and the watermark trails the
-latest request time by that much, so a late row is still counted. Re-sent
-copies are identical rows and are dropped by a stateful de-duplication whose
-state is released once the watermark has passed the request time.
+Requests are read in arrival order. Event time is ``requested_at``. Re-sent
+copies are identical rows and are dropped by a stateful de-duplication. By
+default it remembers every request id, so that no late row is lost and the state
+grows with the requests. Where ``lateness`` bounds how late they can arrive, ids
+are forgotten once the watermark, which trails by that much, has passed them.
 
 Results are written per micro-batch into ``<sink>/batch=<id>`` with overwrite,
 so a batch replayed after a restart replaces its own output instead of adding
