@@ -23,13 +23,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm.components import connected
 from basketry.llm.shingles import shingle_hashes
 from basketry.llm.tables import read_table, stored
-from basketry.llm.words import mix, row_runs
+from basketry.llm.words import mix, text_runs
 
 PERCENT = 75
 COUNTER_BITS = 20
@@ -49,14 +50,13 @@ def _sets(texts: list[str]) -> Iterator[np.ndarray]:
 def frequency_levels(docs: DataFrame) -> np.ndarray:
     """How often shingles occur, in eighths of a doubling, in 2**COUNTER_BITS counters that shingles share by hash."""
 
-    def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTER_BITS, np.uint32)
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            for rows in row_runs(texts):
-                total += np.bincount((shingle_hashes(texts[rows])[0] >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total)).astype(np.uint32)
+            for _, texts in text_runs(batch["text"]):
+                total += np.bincount((shingle_hashes(texts)[0] >> np.uint64(64 - COUNTER_BITS)).astype(np.int64), minlength=len(total)).astype(np.uint32)
         slots = total.reshape(-1, 1 << _SLOT_BITS)
-        yield pd.DataFrame({"slot": np.arange(len(slots)), "counts": [s.tobytes() for s in slots]})
+        yield pa.RecordBatch.from_pydict({"slot": pa.array(np.arange(len(slots), dtype=np.int32)), "counts": [s.tobytes() for s in slots]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = np.zeros(1 << _SLOT_BITS, np.uint64)
@@ -64,7 +64,7 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
             total += np.frombuffer(counts, np.uint32)
         return pd.DataFrame({"slot": rows["slot"].iloc[:1], "counts": [np.minimum(8 * np.log2(total + 1), 255).astype(np.uint8).tobytes()]})
 
-    summed = docs.select("text").mapInPandas(count, "slot int, counts binary").groupBy("slot").applyInPandas(add, "slot int, counts binary")
+    summed = docs.select("text").mapInArrow(count, "slot int, counts binary").groupBy("slot").applyInPandas(add, "slot int, counts binary")
     levels = np.zeros((1 << COUNTER_BITS - _SLOT_BITS, 1 << _SLOT_BITS), np.uint8)
     for slot, counts in summed.collect():
         levels[slot] = np.frombuffer(counts, np.uint8)
@@ -96,22 +96,18 @@ def _last(first: np.ndarray, levels: np.ndarray) -> int:
 def _signed(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
     """(doc_id, n, set_a, set_b, group, last): a set's size, 128 bits that tell sets apart, its group and where its first shingles end."""
 
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            for rows in row_runs(texts):
+            for rows, texts in text_runs(batch["text"]):
                 found = []
-                for own in _sets(texts[rows]):
+                for own in _sets(texts):
                     marks = np.array([mix(own).sum(dtype=np.uint64), mix(own + np.uint64(1)).sum(dtype=np.uint64)]).view(np.int64)
                     first = _prefix(own, levels, percent)
                     found.append((len(own), *marks.tolist(), _group(first, len(own)), _last(first, levels)))
-                frame = pd.DataFrame(found, columns=["n", "set_a", "set_b", "group", "last"])
-                frame.insert(0, "doc_id", batch["doc_id"].iloc[rows].to_numpy())
-                yield frame
+                columns = [pa.array(c, t) for c, t in zip(zip(*found), [pa.int64()] * 4 + [pa.int32()])]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][rows], *columns], ["doc_id", "n", "set_a", "set_b", "group", "last"])
 
-    # Beside a null, pandas would round large ids, so they travel as text.
-    signed = docs.select(F.col("doc_id").cast("string"), "text").mapInPandas(run, "doc_id string, n long, set_a long, set_b long, group long, last int")
-    return signed.withColumn("doc_id", F.col("doc_id").cast("long"))
+    return docs.mapInArrow(run, "doc_id long, n long, set_a long, set_b long, group long, last int")
 
 
 def _shared_postings(docs: DataFrame, levels: np.ndarray, percent: int) -> DataFrame:
@@ -123,13 +119,12 @@ def _shared_postings(docs: DataFrame, levels: np.ndarray, percent: int) -> DataF
     """
     parts = max(8, docs.rdd.getNumPartitions())
 
-    def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sent: set[int] = set()  # of copies within a task one is enough
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            for rows in row_runs(texts):
+            for _, texts in text_runs(batch["text"]):
                 groups, sizes, firsts = [], [], []
-                for own in _sets(texts[rows]):
+                for own in _sets(texts):
                     first = _prefix(own, levels, percent)
                     group = _group(first, len(own))
                     if len(own) and group not in sent:
@@ -150,7 +145,8 @@ def _shared_postings(docs: DataFrame, levels: np.ndarray, percent: int) -> DataF
                     there, back = np.unique(place[own], return_inverse=True)
                     who = np.array(groups, np.int64)[there]
                     packed.append((k, (shingles[own] & np.uint64(2**32 - 1)).astype("<u4").tobytes(), np.bincount(back, minlength=len(there)).astype("<u4").tobytes(), who.tobytes(), np.array(sizes, "<u4")[there].tobytes()))
-                yield pd.DataFrame(packed, columns=["part", "shingles", "counts", "groups", "sizes"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*packed), [pa.int32()] + [pa.binary()] * 4)]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "shingles", "counts", "groups", "sizes"])
 
     def match(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         shingles, counts, groups, sizes = (np.frombuffer(b"".join(rows[c]), t) for c, t in (("shingles", "<u4"), ("counts", "<u4"), ("groups", "<i8"), ("sizes", "<u4")))
@@ -164,18 +160,17 @@ def _shared_postings(docs: DataFrame, levels: np.ndarray, percent: int) -> DataF
         shared = np.concatenate([same, [False]]) | np.concatenate([[False], same]) if len(shingles) else np.zeros(0, bool)
         return pd.DataFrame({"shingle": (int(key[0]) << 32) + shingles[shared].astype(np.int64), "group": groups[place[shared]], "n": sizes[place[shared]].astype(np.int64)})
 
-    packed = docs.select("text").mapInPandas(pack, "part int, shingles binary, counts binary, groups binary, sizes binary")
+    packed = docs.select("text").mapInArrow(pack, "part int, shingles binary, counts binary, groups binary, sizes binary")
     return packed.groupBy("part").applyInPandas(match, "shingle long, group long, n long")
 
 
 def _shingle_sets(docs: DataFrame) -> DataFrame:
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            for rows in row_runs(texts):
-                yield pd.DataFrame({"id": batch["id"].iloc[rows].to_numpy(), "hashes": [s.tobytes() for s in _sets(texts[rows])]})
+            for rows, texts in text_runs(batch["text"]):
+                yield pa.RecordBatch.from_arrays([batch["id"][rows], pa.array([s.tobytes() for s in _sets(texts)], pa.binary())], ["id", "hashes"])
 
-    return docs.mapInPandas(run, "id long, hashes binary")
+    return docs.select("id", "text").mapInArrow(run, "id long, hashes binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
