@@ -649,3 +649,9 @@ def department_pairs(lines: DataFrame, products: DataFrame, departments: DataFra
             ).alias("lift"),
         )
     )
+
+
+def aisle_baskets(lines: DataFrame, products: DataFrame, aisles: DataFrame) -> DataFrame:
+    """One row per order with a line in a known aisle: the sorted set of aisle names it was bought from."""
+    shelved = products.join(aisles, "aisle_id").select("product_id", F.col("aisle").alias("product_name"))
+    return build_baskets(lines, shelved)

@@ -11,10 +11,10 @@ consequent.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import parse_item_list
+from basketry.functions.columns import parse_item_list, strip_edges
 from basketry.operators.containment import sets_containing
 from basketry.operators.mining import rule_order_key
 
@@ -178,3 +178,40 @@ def suggestion_hit_rate(suggestions: DataFrame, orders: DataFrame, train: DataFr
         (F.sum("_h") / F.sum("_b")).alias("recall"),
         F.count(F.when(F.col("_h") > 0, 1)).alias("users_with_hit"),
     )
+
+
+def rejoin_cart_names(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """(cart_id, items, n_joined): carts whose catalogue names with commas are whole again.
+
+    A cart text is cut at its commas. Read from the left, pieces that are all pieces of a
+    catalogue name, in order, become that name as stored; the name with the most pieces wins,
+    then the first by code point. Other pieces stay as typed. Later repeats are dropped after
+    ``n_joined`` has counted the names put together. Names and carts meet on two neighbouring
+    pieces, so no cart is compared with the whole catalogue.
+    """
+
+    def pieces(text: str) -> Column:
+        return F.filter(F.transform(F.split(text, ","), strip_edges), lambda piece: piece != "")
+
+    names = products.where("product_name is not null").select("product_name", pieces("product_name").alias("parts")).distinct().where("size(parts) > 1")
+    names = names.select("product_name", "parts", F.col("parts")[0].alias("first"), F.col("parts")[1].alias("second"))
+    carts = requests.dropDuplicates(["request_id"]).select(F.col("request_id").alias("cart_id"), F.coalesce(pieces("cart_text"), F.array().cast("array<string>")).alias("typed"))
+    spots = carts.where("size(typed) > 1").select("cart_id", "typed", F.explode(F.sequence(F.lit(1), F.size("typed") - 1)).alias("at"))
+    spots = spots.select("cart_id", "typed", "at", F.element_at("typed", F.col("at")).alias("first"), F.element_at("typed", F.col("at") + 1).alias("second"))
+    found = spots.join(names, ["first", "second"]).where(F.slice("typed", F.col("at"), F.size("parts")) == F.col("parts"))
+    longest = found.groupBy("cart_id", "at").agg(F.min(F.struct((-F.size("parts")).alias("less"), "product_name")).alias("name"))
+    joined = longest.groupBy("cart_id").agg(F.map_from_entries(F.collect_list(F.struct("at", "name"))).alias("names"))
+
+    # Read each cart from the left: ``next`` is the first piece that no name has used yet.
+    start = F.struct(F.lit(1).alias("next"), F.array().cast("array<string>").alias("items"), F.lit(0).alias("n"))
+
+    def read(state: Column, at: Column) -> Column:
+        name = F.col("names")[at]
+        whole = F.struct((at - name["less"]).alias("next"), F.concat(state["items"], F.array(name["product_name"])).alias("items"), (state["n"] + 1).alias("n"))
+        single = F.struct((at + 1).alias("next"), F.concat(state["items"], F.array(F.element_at("typed", at))).alias("items"), state["n"].alias("n"))
+        return F.when(at < state["next"], state).when(name.isNotNull(), whole).otherwise(single)
+
+    cart = F.when(F.col("names").isNull(), F.struct(F.lit(1).alias("next"), F.col("typed").alias("items"), F.lit(0).alias("n"))).otherwise(
+        F.aggregate(F.sequence(F.lit(1), F.size("typed")), start, read)
+    )
+    return carts.join(joined, "cart_id", "left").select("cart_id", cart.alias("cart")).select("cart_id", F.array_distinct("cart.items").alias("items"), F.col("cart.n").alias("n_joined"))

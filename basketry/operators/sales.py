@@ -360,3 +360,10 @@ def merge_sales(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.when(F.col("_sa").isNotNull(), F.col("_a")).otherwise(F.col("_b")).alias("product_name"),
         (F.coalesce("_sa", F.lit(0)) + F.coalesce("_sb", F.lit(0))).cast("long").alias("sales"),
     )
+
+
+def basket_size_by_weekday_hour(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """(order_dow, order_hour_of_day, n_orders, avg_names): distinct product names per order; orders without any take no part."""
+    names = products.where("product_name is not null").select("product_id", "product_name")
+    sizes = lines.join(names, "product_id").groupBy("order_id").agg(F.count_distinct("product_name").alias("n_names"))
+    return distinct_orders(orders).join(sizes, "order_id").groupBy("order_dow", "order_hour_of_day").agg(F.count(F.lit(1)).alias("n_orders"), F.avg("n_names").alias("avg_names"))

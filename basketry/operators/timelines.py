@@ -14,7 +14,10 @@ from basketry.operators.sales import distinct_orders
 
 
 def order_timeline(orders: DataFrame) -> DataFrame:
-    """(user_id, order_id, position, day, gaps) for every distinct order; ``gaps`` counts missing day values so far."""
+    """(user_id, order_id, position, day, gaps, eval_set, n_prior) for every distinct order.
+
+    ``gaps`` counts missing day values so far, ``n_prior`` the prior orders.
+    """
     so_far = Window.partitionBy("user_id").orderBy("order_number", "order_id").rowsBetween(Window.unboundedPreceding, 0)
     days = F.col("days_since_prior_order")
     return distinct_orders(orders).select(
@@ -23,6 +26,8 @@ def order_timeline(orders: DataFrame) -> DataFrame:
         F.count(F.lit(1)).over(so_far).alias("position"),
         F.coalesce(F.sum(days).over(so_far), F.lit(0.0)).alias("day"),
         F.count_if(days.isNull()).over(so_far).alias("gaps"),
+        "eval_set",
+        F.count_if(F.col("eval_set") == "prior").over(so_far).alias("n_prior"),
     )
 
 
@@ -70,3 +75,33 @@ def replenishment_reminders(orders: DataFrame, lines: DataFrame, products: DataF
     return due.withColumn("days_since", F.col("final.day") - F.col("last.day")).where("days_since >= usual_days").select(
         "user_id", "product_name", "n_intervals", "usual_days", "days_since"
     )
+
+
+def reorder_features(orders: DataFrame, prior: DataFrame, train: DataFrame, products: DataFrame) -> DataFrame:
+    """What is known before a customer's last train or test order about each name they bought in prior orders.
+
+    Columns: user_id, product_name, n_history (prior orders before that one), n_orders_with
+    (those holding the name), n_orders_since (those after the last with it), days_since (from
+    then to the target order; null if a day value is missing), mean_position (in the cart) and
+    label: whether the target holds the name, null for test orders.
+    """
+    timeline = order_timeline(orders)
+    at = F.struct("position", "n_prior", "day", "gaps", "order_id", "eval_set")
+    targets = timeline.where("eval_set in ('train', 'test')").groupBy("user_id").agg(F.max(at).alias("target"))
+    names = products.where("product_name is not null").select("product_id", "product_name")
+    held = prior.join(names, "product_id").groupBy("order_id", "product_name").agg(F.min("add_to_cart_order").alias("place"))
+    history = timeline.where("eval_set = 'prior'").join(targets, "user_id").where("position < target.position").join(held, "order_id")
+    bought = history.groupBy("user_id", "product_name").agg(
+        F.count(F.lit(1)).alias("n_orders_with"), F.max(F.struct("position", "n_prior", "day", "gaps")).alias("last"), F.avg("place").alias("mean_position"), F.first("target").alias("target")
+    )
+    ordered = train.join(names, "product_id").select(F.col("order_id").alias("target_id"), "product_name").distinct().withColumn("again", F.lit(1))
+    return bought.withColumn("target_id", F.col("target.order_id")).join(ordered, ["target_id", "product_name"], "left").select(
+        "user_id",
+        "product_name",
+        F.col("target.n_prior").alias("n_history"),
+        "n_orders_with",
+        (F.col("target.n_prior") - F.col("last.n_prior")).alias("n_orders_since"),
+        F.when(F.col("target.gaps") == F.col("last.gaps"), F.col("target.day") - F.col("last.day")).alias("days_since"),
+        "mean_position",
+        F.when(F.col("target.eval_set") == "train", F.coalesce("again", F.lit(0))).alias("label"),
+    )

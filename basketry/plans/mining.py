@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.operators import bundles, mining
+from basketry.operators import bundles, companions, mining
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
 from basketry.operators.rule_store import fit_or_load_rules
 from basketry.session import job_dir
@@ -216,8 +216,51 @@ def product_groups(spark: SparkSession, tables_dir: str, min_support: float = DE
     return bundles.product_groups(all_order_baskets(spark, tables_dir), min_support, min_lift)
 
 
+def aisle_association_rules(spark: SparkSession, tables_dir: str, min_support: float = 0.02, min_confidence: float = DEFAULT_MIN_CONFIDENCE) -> DataFrame:
+    """Rules between aisles that train orders were bought from, to plan which shelves stand near each other."""
+    t = ShopTables(spark, tables_dir)
+    return mining.association_rules(mining.aisle_baskets(t.train, t.products, t.aisles), min_support, min_confidence)
+
+
+def next_cart_items(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """What shoppers most often put in the cart right after each product."""
+    t = ShopTables(spark, tables_dir)
+    return companions.next_cart_items(t.tagged_lines(), t.products, k)
+
+
+def substitute_products(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Up to ``k`` names of the same aisle to offer when a product is out of stock."""
+    t = ShopTables(spark, tables_dir)
+    return companions.substitute_products(t.orders, t.lines(), t.products, k)
+
+
 # Reference SQL (DuckDB dialect) over views named after the tables.
 
+NEXT_CART_ITEMS_SQL = """
+WITH l AS (SELECT DISTINCT 'prior' AS s, * FROM order_products_prior UNION ALL SELECT DISTINCT 'train', * FROM order_products_train),
+steps AS (SELECT product_name, lead(product_name) OVER (PARTITION BY s, order_id ORDER BY add_to_cart_order, product_id) AS next_name
+          FROM l JOIN products USING (product_id) WHERE product_name IS NOT NULL),
+n AS (SELECT product_name, next_name, count(*) AS n_followed FROM steps WHERE product_name <> next_name GROUP BY 1, 2)
+SELECT product_name, CAST(row_number() OVER (PARTITION BY product_name ORDER BY n_followed DESC, next_name) AS INTEGER) AS rank, next_name,
+       n_followed, n_followed / sum(n_followed) OVER (PARTITION BY product_name) AS share
+FROM n QUALIFY rank <= 5
+"""
+
+SUBSTITUTE_PRODUCTS_SQL = """
+WITH l AS (SELECT order_id, product_id FROM order_products_prior UNION ALL SELECT order_id, product_id FROM order_products_train),
+h AS (SELECT DISTINCT o.user_id, l.order_id, p.product_name AS name FROM l JOIN products p USING (product_id)
+      JOIN (SELECT DISTINCT order_id, user_id FROM grocery_orders) o USING (order_id) WHERE p.product_name IS NOT NULL),
+u AS (SELECT DISTINCT user_id, name FROM h),
+f AS (SELECT name, count(*) AS n FROM u GROUP BY 1),
+shelf AS (SELECT DISTINCT x.product_name AS a, y.product_name AS b FROM products x JOIN products y ON x.aisle_id = y.aisle_id AND x.product_name <> y.product_name),
+met AS (SELECT x.user_id, x.name AS a, y.name AS b FROM u x JOIN shelf ON x.name = shelf.a JOIN u y ON y.user_id = x.user_id AND y.name = shelf.b),
+together AS (SELECT DISTINCT x.user_id, x.name AS a, y.name AS b, true AS t FROM h x JOIN h y ON x.user_id = y.user_id AND x.order_id = y.order_id AND x.name <> y.name),
+c AS (SELECT a, b, count(*) AS n_both, count(*) FILTER (WHERE t IS NULL) AS n_customers FROM met LEFT JOIN together USING (user_id, a, b) GROUP BY 1, 2),
+s AS (SELECT a, b, n_customers, n_customers / (fa.n + fb.n - n_both) AS score FROM c JOIN f fa ON fa.name = a JOIN f fb ON fb.name = b WHERE n_customers > 0)
+SELECT a AS product_name, CAST(row_number() OVER (PARTITION BY a ORDER BY score DESC, b) AS INTEGER) AS rank, b AS substitute_name, n_customers, score
+FROM s QUALIFY rank <= 5
+"""
+
 BUILD_BASKETS_SQL = """
 SELECT l.order_id, list_sort(list(DISTINCT p.product_name) FILTER (WHERE p.product_name IS NOT NULL)) AS items
 FROM order_products_train l JOIN products p USING (product_id) GROUP BY 1

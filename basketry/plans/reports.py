@@ -47,6 +47,12 @@ def top_product_in_aisle(spark: SparkSession, tables_dir: str, aisle_id: int = 2
     return sales.top_product_in_aisle(t.lines(), t.products, aisle_id)
 
 
+def basket_size_by_weekday_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average number of distinct names per order for each weekday and hour, to plan picking staff."""
+    t = ShopTables(spark, tables_dir)
+    return sales.basket_size_by_weekday_hour(t.orders, t.lines(), t.products)
+
+
 def order_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per order."""
     return sales.order_sizes(ShopTables(spark, tables_dir).lines())
@@ -389,3 +395,9 @@ WHERE (epoch_us(received_at) - epoch_us(requested_at)) / 1000000.0 > 600
 """
 
 UNION_ORDER_LINES_SQL = "SELECT order_id, product_id FROM order_products_prior UNION ALL SELECT order_id, product_id FROM order_products_train"
+
+BASKET_SIZE_BY_WEEKDAY_HOUR_SQL = """
+WITH l AS (SELECT order_id, product_id FROM order_products_prior UNION ALL SELECT order_id, product_id FROM order_products_train),
+n AS (SELECT order_id, count(DISTINCT product_name) AS n FROM l JOIN products USING (product_id) WHERE product_name IS NOT NULL GROUP BY 1)
+SELECT order_dow, order_hour_of_day, count(*) AS n_orders, avg(n) AS avg_names FROM (SELECT DISTINCT * FROM grocery_orders) JOIN n USING (order_id) GROUP BY 1, 2
+"""

@@ -8,7 +8,7 @@ import pytest
 from basketry import schemas
 from basketry.operators import affinity, bundles, segments, timelines
 from basketry.operators.mining import build_baskets
-from basketry.plans import customers, jobs
+from basketry.plans import customers, jobs, mining
 from basketry.sources.clustered import ClusteredTable
 from basketry.sources.tables import ShopTables
 from compare import assert_same_rows
@@ -18,6 +18,9 @@ CASES = [
     (customers.reorder_interval_by_product, customers.REORDER_INTERVAL_BY_PRODUCT_SQL),
     (customers.replenishment_reminders_job, customers.REPLENISHMENT_REMINDERS_SQL),
     (customers.first_purchase_sequences, customers.FIRST_PURCHASE_SEQUENCES_SQL),
+    (customers.reorder_features_job, customers.REORDER_FEATURES_SQL),
+    (mining.next_cart_items, mining.NEXT_CART_ITEMS_SQL),
+    (mining.substitute_products, mining.SUBSTITUTE_PRODUCTS_SQL),
     (jobs.order_facts_job, jobs.ORDER_FACTS_SQL),
 ]
 

@@ -25,6 +25,7 @@ CASES = [
     (reports.top_products_by_hour, reports.TOP_PRODUCTS_BY_HOUR_SQL, False),
     (reports.top_products_by_weekday, reports.TOP_PRODUCTS_BY_WEEKDAY_SQL, False),
     (reports.order_size_by_hour, reports.ORDER_SIZE_BY_HOUR_SQL, False),
+    (reports.basket_size_by_weekday_hour, reports.BASKET_SIZE_BY_WEEKDAY_HOUR_SQL, False),
     (reports.sales_by_eval_set, reports.SALES_BY_EVAL_SET_SQL, False),
     (reports.reorder_rate_by_product, reports.REORDER_RATE_BY_PRODUCT_SQL, False),
     (reports.reorder_rate_by_department, reports.REORDER_RATE_BY_DEPARTMENT_SQL, False),
