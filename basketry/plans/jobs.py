@@ -115,18 +115,19 @@ def cart_suggestions_job(spark: SparkSession, tables_dir: str, k: int = 5, out_d
     """Suggestions for every stored cart request, upserted by request_id into a stored table.
 
     Requests of this run replace any suggestions stored for them before, so a
-    rerun over the same requests leaves the table unchanged.
+    rerun over the same requests leaves the table unchanged. The table keeps what
+    earlier requests got; returned are the suggestions for the present ones.
     """
     carts = recommend.parse_carts(ShopTables(spark, tables_dir).cart_requests)
     rules = request_rules(spark, tables_dir)
     fresh = recommend.recommend_products(carts, rules, k).select(F.col("cart_id").alias("request_id"), "suggestion")
     table = VersionedTable(spark, out_dir or job_dir(spark, "cart_suggestions", tables_dir))
     stored = table.read()
+    handled = carts.select(F.col("cart_id").alias("request_id"))
     if stored is not None:
-        handled = carts.select(F.col("cart_id").alias("request_id"))
         fresh = stored.join(handled, "request_id", "left_anti").unionByName(fresh)
     table.write(fresh, note="cart requests of " + tables_dir)
-    return table.read()
+    return table.read().join(handled, "request_id", "left_semi")
 
 
 def user_profiles_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

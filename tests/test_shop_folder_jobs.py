@@ -18,6 +18,7 @@ import pytest
 
 from basketry import schemas
 from basketry.plans import carts, jobs, mining
+from basketry.sources.snapshots import VersionedTable
 from test_mining_bruteforce import brute_itemsets, brute_rules
 
 # Made-up catalogue, orders and cart requests for the tests.
@@ -206,6 +207,14 @@ def test_cart_suggestions_job_keeps_one_set_per_request_across_reruns(spark, sho
     assert sorted(again) == sorted(first)
 
 
+def test_cart_suggestions_job_returns_present_requests_and_keeps_earlier_ones(spark, shop_dir):
+    out = tempfile.mkdtemp(prefix="basketry-suggestions-")
+    VersionedTable(spark, out).write(spark.createDataFrame([(-5, "Salt")], "request_id long, suggestion string"))
+    found = jobs.cart_suggestions_job(spark, shop_dir, out_dir=out)
+    assert found.where("request_id = -5").isEmpty() and not found.isEmpty()
+    assert VersionedTable(spark, out).read().where("request_id = -5").count() == 1
+
+
 def test_all_order_rules_and_approximate_itemsets(spark, shop_dir):
     baskets = baskets_of(TRAIN, PRIOR)
     assert_same_rules(mining.association_rules_all_orders(spark, shop_dir, 0.1, 0.5).collect(), rules_of(baskets, 0.1, 0.5))
