@@ -1,7 +1,7 @@
 """A stored rule model shared by later jobs: fit once, reuse while its settings hold.
 
-Each fit is published as a new version holding the frequent itemsets (the
-fitted FP-Growth model's content), the derived rules and, in the version log,
+Each fit is published as a new version holding the frequent itemsets (what the
+rules are derived from), the derived rules and, in the version log,
 the thresholds, the basket count and the name of the input. A load reuses the
 latest version only when the thresholds and input match; otherwise, or when a
 refresh is asked, the rules are fitted again and a new version replaces it.
