@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from basketry.operators.itemsets import frequent_sets, packed_baskets
+from basketry.operators.itemsets import frequent_sets, numbered_baskets, packed_baskets
 
 
 def test_sets_frequent_in_some_blocks_only_are_counted_in_all(spark):
@@ -20,3 +20,12 @@ def test_sets_frequent_in_some_blocks_only_are_counted_in_all(spark):
     got = {tuple(r["items"]): r["freq"] for r in frequent_sets(pieces, 2400, bound).collect()}
     assert pieces.count() == 4
     assert got == {s: n for s, n in want.items() if n >= bound}
+
+
+def test_numbers_follow_the_order_of_the_names(spark):
+    held = [["b", "z", "é"], [], ["a", "b"], ["Z", "a", "🍎"], ["z"]]
+    rows = spark.createDataFrame(spark.sparkContext.parallelize([(b,) for b in held], 3), "items array<string>")
+    numbered, names = numbered_baskets(rows)
+    name = {r["item"]: r["name"] for r in names.collect()}
+    assert [name[i] for i in sorted(name)] == sorted({x for b in held for x in b})
+    assert sorted([name[i] for i in r["items"]] for r in numbered.collect() if r["items"]) == sorted(b for b in held if b)
