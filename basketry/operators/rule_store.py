@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators import mining
+from basketry.operators.itemsets import NumberedBaskets
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
 from basketry.sources.snapshots import LOG_SCHEMA, _exists
 
@@ -58,7 +59,7 @@ def stored_rules(spark: SparkSession, path: str, settings: dict, fit: Callable[[
 
 
 def fit_or_load_rules(
-    baskets: DataFrame,
+    baskets: DataFrame | NumberedBaskets,
     path: str,
     min_support: float = DEFAULT_MIN_SUPPORT,
     min_confidence: float = DEFAULT_MIN_CONFIDENCE,
@@ -70,7 +71,7 @@ def fit_or_load_rules(
     ``source`` names the input (for example its folder); a stored model of
     another input counts as stale.
     """
-    store = RuleStore(baskets.sparkSession, path)
+    store = RuleStore((baskets.names if isinstance(baskets, NumberedBaskets) else baskets).sparkSession, path)
     wanted = {"min_support": float(min_support), "min_confidence": float(min_confidence), "source": source}
     current = store.latest()
     if current and not refresh:

@@ -94,7 +94,7 @@ def refresh_rules(
     lines, since one order's lines may arrive in different batches. Few first baskets
     never reach the miner on their own, and a table without rules replaces an older one.
     """
-    baskets = mining.build_baskets(spark.read.schema(ORDER_LINES).parquet(lines_dir), products)
+    baskets = mining.build_baskets(spark.read.schema(ORDER_LINES).parquet(lines_dir), products, numbered=True)
     table = VersionedTable(spark, rules_dir)
     table.write(mining.association_rules(baskets, min_support, min_confidence))
     return table.read()

@@ -7,6 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from basketry.operators import mining
 from basketry.operators.itemsets import frequent_sets, numbered_baskets, packed_baskets
 
 
@@ -29,3 +30,22 @@ def test_numbers_follow_the_order_of_the_names(spark):
     name = {r["item"]: r["name"] for r in names.collect()}
     assert [name[i] for i in sorted(name)] == sorted({x for b in held for x in b})
     assert sorted([name[i] for i in r["items"]] for r in numbered.collect() if r["items"]) == sorted(b for b in held if b)
+
+
+def test_numbered_baskets_hold_what_named_ones_hold(spark):
+    # Small batches, so that orders reach over their ends. Id 3 has no name, 4 and 5 share one, 9 is unknown.
+    products = spark.createDataFrame([(1, "b"), (2, "Z"), (3, None), (4, "é"), (5, "é")], "product_id long, product_name string")
+    bought = [(None, 1), (None, 2), (7, 3), (8, 9), (9, None)] + [(order, 1 + (order * line) % 5) for order in range(10, 60) for line in range(order % 13)]
+    lines = spark.createDataFrame(bought + bought[:40], "order_id long, product_id long")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        named, numbered = (mining.build_baskets(lines, products, numbered=n) for n in (False, True))
+        baskets, names = numbered_baskets(numbered)
+        name = {r["item"]: r["name"] for r in names.collect()}
+        assert sorted([name[i] for i in r["items"]] for r in baskets.collect()) == sorted(r["items"] for r in named.collect() if r["items"])
+        (want, n), (got, m) = (mining.frequent_itemsets_with_n(x, 0.1) for x in (named, numbered))
+        assert n == m == named.count()
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
