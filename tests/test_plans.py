@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from basketry.plans import carts, mining, reports
@@ -42,3 +44,10 @@ def test_user_filter_reaches_the_orders_scan(spark, sf0001):
 def test_scans_read_only_needed_columns(spark, sf0001):
     text = plan_text(reports.orders_by_hour(spark, sf0001))
     assert "ReadSchema: struct<order_hour_of_day:int>" in text
+
+
+def test_substitutes_send_no_pair_with_its_customer(spark, sf0001):
+    # Pairs are made and compared where the customer's lines are; only their counts travel.
+    plan = plan_text(mining.substitute_products(spark, sf0001))
+    assert "hashpartitioning(user_id" in plan
+    assert not re.search(r"hashpartitioning\(user_id#\d+L?, a#", plan)
