@@ -6,7 +6,9 @@ import re
 
 import pytest
 
+from basketry.operators import prediction
 from basketry.plans import carts, mining, reports
+from basketry.sources.tables import ShopTables
 
 
 def plan_text(df) -> str:
@@ -51,3 +53,10 @@ def test_substitutes_send_no_pair_with_its_customer(spark, sf0001):
     plan = plan_text(mining.substitute_products(spark, sf0001))
     assert "hashpartitioning(user_id" in plan
     assert not re.search(r"hashpartitioning\(user_id#\d+L?, a#", plan)
+
+
+def test_reorder_features_deal_lines_to_users_once(spark, sf0001):
+    t = ShopTables(spark, sf0001)
+    plan = plan_text(prediction.reorder_features(t.orders, t.prior, t.products))
+    assert "hashpartitioning(user_id" in plan
+    assert not re.search(r"hashpartitioning\((user_id#\d+L?, (order_id|product_id)|product_id#\d+L?, user_id)", plan)
