@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.operators import approx, facts, quality, recommend, sales
 from basketry.operators.mining import DEFAULT_MIN_CONFIDENCE, DEFAULT_MIN_SUPPORT
+from basketry.operators.order_lines import line_tasks
 from basketry.plans.carts import request_rules
 from basketry.plans.mining import stored_train_rules
 from basketry.schemas import ORDER_LINES
@@ -161,8 +162,10 @@ def order_facts_job(spark: SparkSession, tables_dir: str, out_dir: str | None =
     needs no shuffle.
     """
     t = ShopTables(spark, tables_dir)
-    table = ClusteredTable(spark, out_dir or job_dir(spark, "order_facts", tables_dir), "order_id")
-    table.write(facts.order_facts(t.tagged_lines(), t.orders, t.products, t.aisles, t.departments))
+    lines = t.tagged_lines()
+    # As many buckets as the lines were dealt to, so that storing them needs no further shuffle.
+    table = ClusteredTable(spark, out_dir or job_dir(spark, "order_facts", tables_dir), "order_id", line_tasks(lines))
+    table.write(facts.order_facts(lines, t.orders, t.products, t.aisles, t.departments))
     return table.read()
 
 
