@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import seconds_between
+from basketry.operators.order_lines import line_tasks, sent, with_order
 
 LINE_COLUMNS = ["order_id", "product_id", "add_to_cart_order", "reordered"]
 
@@ -21,14 +22,14 @@ def dedupe_cart_requests(requests: DataFrame) -> DataFrame:
 
 
 def _flag_lines(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines with ``_known_product`` and ``_known_order`` flags (left joins on distinct keys)."""
+    """Lines with ``_known_product`` and ``_known_order`` flags; only their orders are met by a shuffle."""
+    tasks = line_tasks(lines)
     known_products = products.select("product_id").distinct().withColumn("_known_product", F.lit(True))
-    known_orders = orders.select("order_id").distinct().withColumn("_known_order", F.lit(True))
+    known_orders = orders.select("order_id").withColumn("_known_order", F.lit(True))
     return (
-        lines.join(known_products, "product_id", "left")
-        .join(known_orders, "order_id", "left")
-        .withColumn("_known_product", F.coalesce("_known_product", F.lit(False)))
-        .withColumn("_known_order", F.coalesce("_known_order", F.lit(False)))
+        with_order(lines.repartition(tasks, "order_id"), known_orders, tasks, "left")
+        .join(sent(known_products), "product_id", "left")
+        .select(*lines.columns, *[F.coalesce(c, F.lit(False)).alias(c) for c in ("_known_product", "_known_order")])
     )
 
 
