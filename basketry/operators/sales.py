@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import count_where, sum_where
+from basketry.operators.itemsets import numbered_products
+from basketry.operators.order_lines import line_tasks, sent, with_order
 
 
 def name_order() -> Column:
@@ -158,6 +160,9 @@ def user_purchases(orders: DataFrame, lines: DataFrame, products: DataFrame, use
         uid = parse_user_id(user_id)
         cond = F.col("user_id") == F.lit(uid) if uid is not None else F.lit(False)
         orders = orders.where(cond)
+    elif not ordered:
+        names, counts = numbered_purchases(orders, lines, products)
+        return counts.join(names, "item", "left").select("user_id", F.col("name").alias("product_name"), "purchases")
     per_user = (
         orders.select("order_id", "user_id")
         .join(lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id"), "order_id")
@@ -171,6 +176,20 @@ def user_purchases(orders: DataFrame, lines: DataFrame, products: DataFrame, use
     return result
 
 
+def numbered_purchases(orders: DataFrame, lines: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(item, name) and (user_id, item, purchases): how often each user bought each name, 0 for lines without one.
+
+    Lines travel to their order and then to its user, each time to so many tasks that none
+    gets more as the tables grow; what is grouped by user afterwards needs no further shuffle.
+    """
+    names, numbers = numbered_products(products)
+    tasks = line_tasks(lines)
+    ids = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").repartition(tasks, "order_id")
+    owned = ids.join(orders.select("order_id", "user_id").repartition(tasks, "order_id"), "order_id").select("user_id", "product_id")
+    counts = owned.repartition(tasks, "user_id").join(numbers, "product_id").groupBy("user_id", "item").agg(F.count("item").alias("purchases"))
+    return names, counts
+
+
 def distinct_orders(orders: DataFrame) -> DataFrame:
     """One row per order_id; re-sent copies are identical, so any copy will do."""
     return orders.dropDuplicates(["order_id"])
