@@ -305,18 +305,14 @@ def days_between_orders_distribution(orders: DataFrame) -> DataFrame:
 
 def hourly_department_mix(orders: DataFrame, lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
     """Line counts per (hour, department) over orders with a known hour, with the hour's share."""
-    hours = distinct_orders(orders).where(F.col("order_hour_of_day").isNotNull()).select("order_id", "order_hour_of_day")
-    per_hour = (
-        lines.where(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .join(hours, "order_id")
-        .groupBy("order_hour_of_day", "product_id")
-        .agg(F.count(F.lit(1)).alias("n_lines"))
-    )
+    tasks = line_tasks(lines)
+    ids = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").repartition(tasks, "order_id")
     mix = (
-        per_hour.join(products.select("product_id", "department_id"), "product_id")
+        with_order(ids, orders.select("order_id", "order_hour_of_day"), tasks)
+        .where(F.col("order_hour_of_day").isNotNull())
+        .join(sent(products.select("product_id", "department_id")), "product_id")
         .groupBy("order_hour_of_day", "department_id")
-        .agg(F.sum("n_lines").cast("long").alias("n_lines"))
+        .agg(F.count(F.lit(1)).alias("n_lines"))
     )
     totals = mix.groupBy("order_hour_of_day").agg(F.sum("n_lines").alias("_total"))
     return (
