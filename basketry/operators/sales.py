@@ -328,11 +328,10 @@ def hourly_department_mix(orders: DataFrame, lines: DataFrame, products: DataFra
 def first_order_top_products(orders: DataFrame, lines: DataFrame, products: DataFrame, n: int = 20) -> DataFrame:
     """Names most bought in customers' first orders, with their sales over all orders."""
     _check_n(n)
-    numbers = distinct_orders(orders).select("order_id", (F.col("order_number") == 1).alias("_first"))
+    tasks = line_tasks(lines)
+    ids = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").repartition(tasks, "order_id")
     per_product = (
-        lines.where(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .join(numbers, "order_id")
+        with_order(ids, orders.select("order_id", (F.col("order_number") == 1).alias("_first")), tasks)
         .groupBy("product_id")
         .agg(
             count_where(F.col("_first")).alias("first_lines"),
