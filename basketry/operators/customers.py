@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketry.operators.sales import distinct_orders, user_purchases
+from basketry.operators.itemsets import numbered_products
+from basketry.operators.order_lines import line_tasks, with_order
+from basketry.operators.sales import distinct_orders, numbered_purchases
 
 
 def user_order_summary(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -16,20 +18,17 @@ def user_order_summary(orders: DataFrame, lines: DataFrame, products: DataFrame)
     """
     owners = distinct_orders(orders).select("order_id", "user_id")
     users = owners.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_orders"))
-    # Lines meet their owners once; one row per (user, product id), counted
-    # map-side, then feeds both the line count and the name count.
-    per_product = (
-        lines.select("order_id", "product_id")
-        .join(owners, "order_id")
-        .groupBy("user_id", "product_id")
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    n_lines = per_product.groupBy("user_id").agg(F.sum("_n").alias("n_lines"))
+    # Lines are counted per order before they meet their owners; for the names they
+    # travel on to the user, as numbers and to so many tasks that none gets more as tables grow.
+    tasks = line_tasks(lines)
+    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
+    n_lines = sizes.join(owners, "order_id").groupBy("user_id").agg(F.sum("_n").alias("n_lines"))
+    _, numbers = numbered_products(products)
+    ids = lines.select("order_id", "product_id").repartition(tasks, "order_id").join(numbers.where("item is not null"), "product_id")
     names = (
-        per_product.where(F.col("product_id").isNotNull())
-        .select("user_id", "product_id")
-        .join(products.where(F.col("product_name").isNotNull()).select("product_id", "product_name"), "product_id")
-        .select("user_id", "product_name")
+        with_order(ids.select("order_id", "item"), orders.select("order_id", "user_id"), tasks)
+        .select("user_id", "item")
+        .repartition(tasks, "user_id")
         .distinct()
         .groupBy("user_id")
         .agg(F.count(F.lit(1)).alias("n_names"))
@@ -48,68 +47,38 @@ def user_order_summary(orders: DataFrame, lines: DataFrame, products: DataFrame)
 
 def user_top_product(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     """Each user's most bought names (by purchases), all ties kept."""
-    purchases = user_purchases(orders, lines, products, ordered=False)
+    names, purchases = numbered_purchases(orders, lines, products)
     w = Window.partitionBy("user_id").orderBy(F.desc("purchases"))
     return (
         purchases.withColumn("_rank", F.rank().over(w))
         .where(F.col("_rank") == 1)
-        .select("user_id", "product_name", "purchases")
+        .join(names, "item", "left")
+        .select("user_id", F.col("name").alias("product_name"), "purchases")
     )
 
 
-def order_product_sets(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Distinct (order_id, user_id, order_number, product_id) of orders with non-null product lines."""
-    meta = distinct_orders(orders).select("order_id", "user_id", "order_number")
-    items = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
-    return items.join(meta, "order_id")
-
-
 def consecutive_order_overlap(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """For each order after the first: how many of the previous order's products it repeats.
 
-    The previous order is the user's only order with ``order_number - 1``. Set
-    sizes and the intersection are all equi-joins on (user, order_number,
-    product), so no order is ever paired with more than its one predecessor.
+    The previous order is the user's only order with ``order_number - 1``. Lines travel once,
+    to their order; from there it goes to its user as a set of products and meets the one before.
     """
-    meta = distinct_orders(orders).select("order_id", "user_id", "order_number")
-    unique_number = (
-        meta.groupBy("user_id", "order_number")
-        .agg(F.count(F.lit(1)).alias("_k"), F.first("order_id").alias("prev_order_id"))
-        .where(F.col("_k") == 1)
-        .select("user_id", (F.col("order_number") + 1).alias("order_number"), "prev_order_id")
-    )
-    items = order_product_sets(orders, lines)
-    sizes = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
-    pairs = (
-        meta.where(F.col("order_number") > 1)
-        .join(unique_number, ["user_id", "order_number"])
-        .join(sizes.withColumnRenamed("_size", "n_current"), "order_id")
-        .join(
-            sizes.withColumnRenamed("order_id", "prev_order_id").withColumnRenamed("_size", "n_previous"),
-            "prev_order_id",
-        )
-    )
-    current = items.select("order_id", "user_id", "order_number", "product_id")
-    previous = items.select(
-        "user_id", (F.col("order_number") + 1).alias("order_number"), "product_id", F.col("order_id").alias("prev_order_id")
-    )
-    common = (
-        current.join(previous, ["user_id", "order_number", "product_id"])
-        .groupBy("order_id", "prev_order_id")
-        .agg(F.count(F.lit(1)).alias("n_common"))
-    )
-    joined = pairs.join(common, ["order_id", "prev_order_id"], "left").withColumn(
-        "n_common", F.coalesce("n_common", F.lit(0)).cast("long")
-    )
-    return joined.select(
+    tasks = line_tasks(lines)
+    ids = lines.where(F.col("product_id").isNotNull()).select("order_id", "product_id").repartition(tasks, "order_id")
+    sets = ids.groupBy("order_id").agg(F.collect_set("product_id").alias("_items"))
+    meta = orders.select("order_id", "user_id", "order_number").repartition(tasks, "order_id").dropDuplicates(["order_id"])
+    held = meta.where("user_id is not null and order_number is not null").join(sets, "order_id", "left").repartition(tasks, "user_id")
+    before = Window.partitionBy("user_id").orderBy("order_number").rangeBetween(-1, -1)
+    pairs = held.withColumns({"_k": F.count(F.lit(1)).over(before), "_previous": F.first("_items").over(before)})
+    sizes = pairs.where("order_number > 1 and _k = 1 and _items is not null and _previous is not null").select(
         "order_id",
         "user_id",
         "order_number",
-        F.col("n_current").cast("long").alias("n_current"),
-        F.col("n_previous").cast("long").alias("n_previous"),
-        "n_common",
-        (F.col("n_common") / (F.col("n_current") + F.col("n_previous") - F.col("n_common"))).alias("jaccard"),
+        F.size("_items").cast("long").alias("n_current"),
+        F.size("_previous").cast("long").alias("n_previous"),
+        F.size(F.array_intersect("_items", "_previous")).cast("long").alias("n_common"),
     )
+    return sizes.withColumn("jaccard", F.col("n_common") / (F.col("n_current") + F.col("n_previous") - F.col("n_common")))
 
 
 def eval_set_consistency_check(orders: DataFrame, prior: DataFrame, train: DataFrame) -> DataFrame:
