@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import parse_item_list, strip_edges
 from basketry.operators.containment import sets_containing
 from basketry.operators.mining import rule_order_key
+from basketry.operators.order_lines import line_tasks
 
 RULE_COLUMNS = ["antecedent", "consequent", "confidence", "lift", "support"]
 
@@ -117,13 +118,12 @@ def carts_from_last_prior_order(orders: DataFrame, prior: DataFrame, products: D
         .groupBy("user_id")
         .agg(F.max_by("order_id", "order_number").alias("order_id"))
     )
-    names = (
-        prior.where(F.col("product_id").isNotNull())
-        .select("order_id", "product_id")
-        .join(products.where(F.col("product_name").isNotNull()).select("product_id", "product_name"), "product_id")
-    )
+    # Names join only the lines of these orders, so that the others never travel with them.
+    tasks = line_tasks(prior)
+    ids = prior.where(F.col("product_id").isNotNull()).select("order_id", "product_id").repartition(tasks, "order_id")
     return (
-        latest.join(names, "order_id")
+        ids.join(latest.repartition(tasks, "order_id"), "order_id")
+        .join(products.where(F.col("product_name").isNotNull()).select("product_id", "product_name"), "product_id")
         .groupBy("user_id")
         .agg(F.collect_set("product_name").alias("items"))
         .select(F.col("user_id").alias("cart_id"), "items")
