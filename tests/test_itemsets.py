@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import functions as F
 
 from basketry.operators import mining
-from basketry.operators.itemsets import frequent_sets, numbered_baskets, packed_baskets
+from basketry.operators.itemsets import frequent_sets, numbered_baskets, order_baskets, packed_baskets
 
 
 def test_sets_frequent_in_some_blocks_only_are_counted_in_all(spark):
@@ -49,3 +49,12 @@ def test_numbered_baskets_hold_what_named_ones_hold(spark):
         assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+
+
+def test_an_order_is_one_row_before_it_is_packed(spark):
+    lines = spark.createDataFrame([(2, 11), (1, 12), (1, 10), (1, 12), (3, 13), (None, 10), (4, 99)], "order_id long, product_id long")
+    products = spark.createDataFrame([(10, "pear"), (11, "fig"), (12, "fig"), (13, None)], "product_id long, product_name string")
+    baskets = order_baskets(lines, products)
+    assert {r["item"]: r["name"] for r in baskets.names.collect()} == {1: "fig", 2: "pear"}
+    rows = sorted(((r["order_id"], r["items"]) for r in baskets.rows.collect()), key=str)
+    assert rows == [(1, [1, 2]), (2, [1]), (3, []), (None, [2])]
