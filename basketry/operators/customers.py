@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.operators.itemsets import numbered_products
-from basketry.operators.order_lines import line_tasks, with_order
+from basketry.operators.order_lines import line_tasks
 from basketry.operators.sales import distinct_orders, numbered_purchases
 
 
@@ -16,23 +16,18 @@ def user_order_summary(orders: DataFrame, lines: DataFrame, products: DataFrame)
     Lines count once per order even when the orders row is repeated, and lines
     with null or unknown product ids still count as lines.
     """
-    owners = distinct_orders(orders).select("order_id", "user_id")
-    users = owners.groupBy("user_id").agg(F.count(F.lit(1)).alias("n_orders"))
-    # Lines are counted per order before they meet their owners; for the names they
-    # travel on to the user, as numbers and to so many tasks that none gets more as tables grow.
+    # Lines travel to their order and on to its user, each time to so many tasks that none gets
+    # more as tables grow; lines and names are both counted there.
     tasks = line_tasks(lines)
-    sizes = lines.groupBy("order_id").agg(F.count(F.lit(1)).alias("_n"))
-    n_lines = sizes.join(owners, "order_id").groupBy("user_id").agg(F.sum("_n").alias("n_lines"))
+    owners = orders.select("order_id", "user_id").repartition(tasks, "order_id").dropDuplicates(["order_id"])
+    users = owners.select("user_id").repartition(tasks, "user_id").groupBy("user_id").agg(F.count(F.lit(1)).alias("n_orders"))
+    ids = lines.select("order_id", "product_id").repartition(tasks, "order_id").join(owners, "order_id")
+    bought = ids.select("user_id", "product_id").repartition(tasks, "user_id").groupBy("user_id", "product_id").agg(F.count(F.lit(1)).alias("_n"))
+    n_lines = bought.groupBy("user_id").agg(F.sum("_n").alias("n_lines"))
     _, numbers = numbered_products(products)
-    ids = lines.select("order_id", "product_id").repartition(tasks, "order_id").join(numbers.where("item is not null"), "product_id")
-    names = (
-        with_order(ids.select("order_id", "item"), orders.select("order_id", "user_id"), tasks)
-        .select("user_id", "item")
-        .repartition(tasks, "user_id")
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("n_names"))
-    )
+    # A left join leaves both counts the same lines to read, so that these travel once.
+    items = bought.join(numbers, "product_id", "left").select("user_id", "item").distinct()
+    names = items.groupBy("user_id").agg(F.count("item").alias("n_names"))
     return (
         users.join(n_lines, "user_id", "left")
         .join(names, "user_id", "left")

@@ -52,3 +52,17 @@ def test_more_lines_get_more_tasks(spark, shop, monkeypatch, name):
     assert re.search(r"hashpartitioning\(order_id#\d+L, 12\)", plan)
     if name not in ("first orders", "bad lines"):  # one counts per product, the other looks for repeated ids in the catalogue
         assert "hashpartitioning(product_id#" not in plan
+
+
+def test_orders_of_the_summary_are_dealt_like_their_lines(spark, shop, monkeypatch):
+    monkeypatch.setattr(order_lines, "LINES_PER_TASK", 5)
+    plan = JOBS["summary"](*shop)._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\((?:order|user)_id#\d+L, (\d+)\)", plan)) == {"12"}
+
+
+def test_a_product_listed_twice_counts_its_lines_once(spark, shop):
+    orders, lines, products, *_ = shop
+    twice = products.unionByName(products.where("product_id < 4").selectExpr("product_id", "'other' as product_name", "aisle_id", "department_id"))
+    once, more = ({r["user_id"]: r for r in customers.user_order_summary(orders, lines, p).collect()} for p in (products, twice))
+    assert {u: r["n_lines"] for u, r in more.items()} == {u: 12 for u in range(1, 6)} == {u: r["n_lines"] for u, r in once.items()}
+    assert all(more[u]["n_names"] == once[u]["n_names"] + 1 for u in once)
